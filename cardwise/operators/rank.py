@@ -64,10 +64,12 @@ def ordered_positions(df: DataFrame, order_cols: Sequence[str | Column], *,
     offsets = stats.select(
         _PID,
         F.sum("_rk_n").over(everything).alias("_rk_total"),
+        *[F.sum(f"_rk_s_{c}").over(everything).alias(f"total_{c}") for c in sum_cols],
         F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias("_rk_off"),
         *[F.coalesce(F.sum(f"_rk_s_{c}").over(before), F.lit(0)).alias(f"_rk_off_{c}") for c in sum_cols],
     )
     out = local.join(F.broadcast(offsets), _PID)
+    # Grand totals of the summed columns ride along as ``total_<c>``.
     out = out.withColumn(position_col, F.col("_rk_off") + F.col(_IDX))
     if total_col:
         out = out.withColumn(total_col, F.col("_rk_total"))
