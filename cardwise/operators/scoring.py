@@ -61,7 +61,7 @@ def logistic_probability(terms: list, features: dict[str, Column] | None = None)
         if not levels:
             continue
         weights = F.create_map(*[item for lv, w in levels for item in (F.lit(lv), F.lit(w))])
-        logit = logit + F.coalesce(F.element_at(weights, feat(name)), F.lit(0.0))
+        logit = logit + F.coalesce(F.try_element_at(weights, feat(name)), F.lit(0.0))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
 
 
