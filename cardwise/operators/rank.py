@@ -32,7 +32,7 @@ def _order_exprs(order_cols: Sequence[str | Column], descending: bool) -> list[C
 
 
 def ordered_positions(df: DataFrame, order_cols: Sequence[str | Column], *,
-                      sum_cols: Sequence[str] = (), descending: bool = False,
+                      sum_cols: Sequence[str] = (), prev_cols: Sequence[str] = (), descending: bool = False,
                       position_col: str = "position", total_col: str | None = None,
                       num_partitions: int | None = None) -> DataFrame:
     """Add a 0-based global ``position`` in the given order, plus inclusive
@@ -50,14 +50,18 @@ def ordered_positions(df: DataFrame, order_cols: Sequence[str | Column], *,
              .sortWithinPartitions(*order)
              .withColumn(_PID, F.spark_partition_id())
              .withColumn(_IDX, F.monotonically_increasing_id() - F.col(_PID).cast("long") * F.lit(1 << 33)))
-    if sum_cols:
-        w = Window.partitionBy(_PID).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if sum_cols or prev_cols:
+        w = Window.partitionBy(_PID).orderBy(_IDX)
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         for c in sum_cols:
-            local = local.withColumn(f"_rk_local_{c}", F.sum(F.col(c)).over(w))
+            local = local.withColumn(f"_rk_local_{c}", F.sum(F.col(c)).over(running))
+        for c in prev_cols:
+            local = local.withColumn(f"_rk_lag_{c}", F.lag(F.col(c)).over(w))
     local = local.checkpoint(eager=True)
 
     stats = local.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rk_n"),
-                                    *[F.sum(F.col(c)).alias(f"_rk_s_{c}") for c in sum_cols])
+                                    *[F.sum(F.col(c)).alias(f"_rk_s_{c}") for c in sum_cols],
+                                    *[F.max_by(F.col(c), F.col(_IDX)).alias(f"_rk_last_{c}") for c in prev_cols])
     # Running totals over the per-partition table (one row per partition).
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
@@ -67,6 +71,7 @@ def ordered_positions(df: DataFrame, order_cols: Sequence[str | Column], *,
         *[F.sum(f"_rk_s_{c}").over(everything).alias(f"total_{c}") for c in sum_cols],
         F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias("_rk_off"),
         *[F.coalesce(F.sum(f"_rk_s_{c}").over(before), F.lit(0)).alias(f"_rk_off_{c}") for c in sum_cols],
+        *[F.lag(f"_rk_last_{c}").over(Window.orderBy(_PID)).alias(f"_rk_before_{c}") for c in prev_cols],
     )
     out = local.join(F.broadcast(offsets), _PID)
     # Grand totals of the summed columns ride along as ``total_<c>``.
@@ -75,7 +80,10 @@ def ordered_positions(df: DataFrame, order_cols: Sequence[str | Column], *,
         out = out.withColumn(total_col, F.col("_rk_total"))
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_rk_off_{c}") + F.col(f"_rk_local_{c}"))
-    drop = [_PID, _IDX, "_rk_off", "_rk_total"] + [f"_rk_off_{c}" for c in sum_cols] + [f"_rk_local_{c}" for c in sum_cols]
+    for c in prev_cols:
+        out = out.withColumn(f"prev_{c}", F.when(F.col(_IDX) == 0, F.col(f"_rk_before_{c}")).otherwise(F.col(f"_rk_lag_{c}")))
+    drop = ([_PID, _IDX, "_rk_off", "_rk_total"] + [f"_rk_off_{c}" for c in sum_cols] + [f"_rk_local_{c}" for c in sum_cols]
+            + [f"_rk_lag_{c}" for c in prev_cols] + [f"_rk_before_{c}" for c in prev_cols])
     return out.drop(*drop)
 
 
