@@ -73,16 +73,22 @@ def no_non_finite(v: Column) -> Column:
     return ~has_double | ~F.coalesce(text.rlike(NON_FINITE_TEXT), F.lit(False))
 
 
-def only_keys(text: Column, allowed: list[str]) -> Column:
-    keys = F.json_object_keys(text)
+def only_keys(keys: Column, allowed: list[str]) -> Column:
+    """``keys`` is the top-level key list of the payload (json_object_keys)."""
     return F.coalesce(F.size(F.array_except(keys, F.array(*[F.lit(k) for k in allowed]))) == 0, F.lit(False))
 
 
-def has_keys(text: Column, required: list[str]) -> Column:
-    keys = F.json_object_keys(text)
+def has_keys(keys: Column, required: list[str]) -> Column:
     return F.coalesce(F.size(F.array_except(F.array(*[F.lit(k) for k in required]), keys)) == 0, F.lit(False))
 
 
+def parsed_columns(value: Column) -> dict[str, Column]:
+    """The per-record values every rule reads, to be projected once (as
+    ``_v``, ``_keys``, ``_utf8``) so the payload is parsed a single time."""
+    text = decoded_text(value)
+    return {"_v": parse(text), "_keys": F.json_object_keys(text), "_utf8": utf8_ok(value)}
+
+
 def non_empty_string(v: Column, name: str) -> Column:
     s = F.try_variant_get(v, f"$.{name}", "string")
     return F.coalesce((json_type(v, name) == "STRING") & (F.length(s) > 0), F.lit(False))
@@ -119,14 +125,11 @@ def optional_object(v: Column, name: str) -> Column:
     return t.isNull() | (F.coalesce(t.startswith("OBJECT"), F.lit(False)) & no_non_finite(inner))
 
 
-def transaction_event_rules(value: Column) -> tuple[Column, Column, Column]:
-    """(valid, error_type, parsed variant) of a raw transaction event payload."""
-    text = decoded_text(value)
-    v = parse(text)
-    ok_utf8 = utf8_ok(value)
+def transaction_event_rules(v: Column, keys: Column, ok_utf8: Column) -> tuple[Column, Column]:
+    """(valid, error_type) of a raw transaction event from its parsed columns."""
     rules = [
         is_object(v),
-        only_keys(text, TRANSACTION_EVENT_KEYS),
+        only_keys(keys, TRANSACTION_EVENT_KEYS),
         non_empty_string(v, "event_id"),
         positive_integer(v, "transaction_id"),
         zoned_time(v, "event_time"),
@@ -141,18 +144,15 @@ def transaction_event_rules(value: Column) -> tuple[Column, Column, Column]:
         valid = valid & F.coalesce(r, F.lit(False))
     error = (F.when(~ok_utf8, F.lit(UNICODE_ERROR)).when(~valid, F.lit(VALIDATION_ERROR))
              .otherwise(F.lit(None).cast("string")))
-    return valid, error, v
+    return valid, error
 
 
-def label_event_rules(value: Column) -> tuple[Column, Column, Column]:
-    """(valid, error_type, parsed variant) of a raw fraud label payload."""
-    text = decoded_text(value)
-    v = parse(text)
-    ok_utf8 = utf8_ok(value)
+def label_event_rules(v: Column, keys: Column, ok_utf8: Column) -> tuple[Column, Column]:
+    """(valid, error_type) of a raw fraud label message from its parsed columns."""
     rules = [
         is_object(v),
-        only_keys(text, LABEL_EVENT_KEYS),
-        has_keys(text, LABEL_EVENT_KEYS),
+        only_keys(keys, LABEL_EVENT_KEYS),
+        has_keys(keys, LABEL_EVENT_KEYS),
         non_empty_string(v, "event_id"),
         positive_integer(v, "transaction_id"),
         zoned_time(v, "labeled_at"),
@@ -165,7 +165,7 @@ def label_event_rules(value: Column) -> tuple[Column, Column, Column]:
         valid = valid & F.coalesce(r, F.lit(False))
     error = (F.when(~ok_utf8, F.lit(UNICODE_ERROR)).when(~valid, F.lit(VALIDATION_ERROR))
              .otherwise(F.lit(None).cast("string")))
-    return valid, error, v
+    return valid, error
 
 
 def feature_map(v: Column, name: str) -> Column:

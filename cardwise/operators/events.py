@@ -15,10 +15,32 @@ DEAD_LETTER_SCHEMA_VERSION = "v1"
 MAX_ERROR_MESSAGE = 500
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Parsing JSON is CPU-bound: a batch input that arrives as fewer
+    partitions than there are cores (one small file) is spread out first.
+    Inputs of many files are left as they are."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Messages with the parsed payload ``_v``, its key list and UTF-8 flag.
+
+    ``_v`` is guarded by a (always true) partition-id test, which makes the
+    projection non-deterministic. That keeps later filters on validity above
+    it: the optimizer would otherwise push them down and substitute the parse
+    into every rule, parsing each payload once per rule instead of once."""
+    cols = C.parsed_columns(F.col("value"))
+    cols["_v"] = F.when(F.spark_partition_id() >= 0, cols["_v"])
+    return spread(messages).select("*", *[c.alias(n) for n, c in cols.items()])
+
+
 def validate_transaction_messages(messages: DataFrame) -> DataFrame:
     """Raw records plus ``valid``, ``error_type`` and the parsed value ``_v``."""
-    valid, error, v = C.transaction_event_rules(F.col("value"))
-    return messages.withColumn("_v", v).withColumn("valid", valid).withColumn("error_type", error)
+    valid, error = C.transaction_event_rules(F.col("_v"), F.col("_keys"), F.col("_utf8"))
+    return _parsed(messages).select("*", valid.alias("valid"), error.alias("error_type"))
 
 
 def transaction_error_message(error_type: Column, v: Column) -> Column:
@@ -77,8 +99,8 @@ def first_delivery(events: DataFrame, key: str = "event_id") -> DataFrame:
 
 
 def validate_label_messages(messages: DataFrame) -> DataFrame:
-    valid, error, v = C.label_event_rules(F.col("value"))
-    checked = messages.withColumn("_v", v).withColumn("valid", valid).withColumn("error_type", error)
+    valid, error = C.label_event_rules(F.col("_v"), F.col("_keys"), F.col("_utf8"))
+    checked = _parsed(messages).select("*", valid.alias("valid"), error.alias("error_type"))
     keep = F.col("valid")
     return checked.select(
         "*",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardwise.functions.features import CATEGORICAL, NUMERIC_FEATURES, feature_columns, reason_codes as reason_expr
 from cardwise.operators import scoring, splits
+from cardwise.operators.joins import skew_safe_semi_join
 from cardwise.operators.rank import grouped_exact_quantiles
 from cardwise.plans.inputs import joined, tables
 from cardwise.session import scratch_path
@@ -185,6 +186,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     long = feats.select("split", "TransactionID", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("category")) for c in CATEGORICAL
     ])).alias("e")).select("split", "TransactionID", "e.feature", "e.category")
-    seen = long.where(F.col("split") == "train").select("feature", "category").distinct()
-    return long.join(seen, ["feature", "category"], "left_semi").select(
+    seen = long.where(F.col("split") == "train").select("feature", "category")
+    # A category such as 'missing' can hold most rows: keep the skewed side unshuffled.
+    return skew_safe_semi_join(long, seen, ["feature", "category"]).select(
         "TransactionID", "feature", "category", F.lit(1).alias("indicator"))
