@@ -18,8 +18,11 @@ from cardwise.session import scratch_path
 from cardwise.sources.sinks import write_report_json
 
 
+SCORE_COLUMNS = ["fraud_probability", "calibrated_probability", "decision", "model_version"]
+
+
 def _s(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return labelled_scores(spark, data_dir, extra)
+    return labelled_scores(spark, data_dir, extra, columns=SCORE_COLUMNS)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

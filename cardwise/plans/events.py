@@ -102,7 +102,7 @@ def current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of current decisions by current label per model version."""
-    store = prediction_store(spark, data_dir)
+    store = prediction_store(spark, data_dir, ["transaction_id", "model_version", "decision"])
     labels = current_labels(spark, data_dir).select("transaction_id", "is_fraud")
     joined = store.join(labels, "transaction_id", "left")
     label = F.when(F.col("is_fraud").isNull(), "unlabelled").when(F.col("is_fraud"), "fraud").otherwise("legit")

@@ -221,20 +221,23 @@ def conformal_summary(spark: SparkSession, data_dir: str, alpha: float = 0.1, ou
 
 def conformal_threshold(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFrame:
     """Split-conformal threshold from logged raw scores and true labels."""
-    s = labelled_scores(spark, data_dir).select(F.col("fraud_probability").alias("p"), "y")
+    s = labelled_scores(spark, data_dir, columns=["fraud_probability"]).select(
+        F.col("fraud_probability").alias("p"), "y")
     return models.conformal_threshold(s, alpha=alpha)
 
 
 def isotonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-decreasing least-squares map from logged raw scores to labels."""
-    s = labelled_scores(spark, data_dir).select(F.col("fraud_probability").alias("p"), "y")
+    s = labelled_scores(spark, data_dir, columns=["fraud_probability"]).select(
+        F.col("fraud_probability").alias("p"), "y")
     fitted, _ = models.isotonic_fit(s)
     return fitted
 
 
 def platt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platt scaling of logged raw scores."""
-    s = labelled_scores(spark, data_dir).select(F.col("fraud_probability").alias("p"), "y")
+    s = labelled_scores(spark, data_dir, columns=["fraud_probability"]).select(
+        F.col("fraud_probability").alias("p"), "y")
     return models.platt_fit(s)
 
 

@@ -20,9 +20,9 @@ RATE_WINDOW = 500
 
 def prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction store after applying the decision log as insert-or-replace."""
-    return prediction_store(spark, data_dir).select(
-        "event_id", "transaction_id", "scored_at", "model_version", "fraud_probability", "calibrated_probability",
-        "conformal_prediction_set", "uncertainty", "decision", "latency_ms", "batch_id")
+    cols = ["event_id", "transaction_id", "scored_at", "model_version", "fraud_probability", "calibrated_probability",
+            "conformal_prediction_set", "uncertainty", "decision", "latency_ms", "batch_id"]
+    return prediction_store(spark, data_dir, cols).select(*cols)
 
 
 def alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def _clamp(limit: int, low: int = 1, high: int = 500) -> int:
 
 def prediction_feed(spark: SparkSession, data_dir: str, limit: int = FEED_LIMIT) -> DataFrame:
     """The newest stored predictions (limit clamped to 1..500)."""
-    store = prediction_store(spark, data_dir)
+    store = prediction_store(spark, data_dir, ["transaction_id", "decision", "calibrated_probability", "latency_ms"])
     top = newest(store, [F.col("scored_at").desc(), F.col("event_id").desc()], _clamp(limit))
     return top.select("position", "event_id", "transaction_id", "scored_at", "decision", "calibrated_probability", "latency_ms")
 
@@ -53,7 +53,7 @@ def alert_feed(spark: SparkSession, data_dir: str, limit: int = FEED_LIMIT) -> D
 
 
 def _latest(spark: SparkSession, data_dir: str, limit: int) -> DataFrame:
-    store = prediction_store(spark, data_dir)
+    store = prediction_store(spark, data_dir, ["decision", "latency_ms"])
     return newest(store, [F.col("scored_at").desc(), F.col("event_id").desc()], limit, position_col=None)
 
 
@@ -75,7 +75,7 @@ def kpi_strip(spark: SparkSession, data_dir: str, limit: int = FEED_LIMIT) -> Da
 
 def conformal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model version: share of stored predictions whose set holds the true label."""
-    s = labelled_scores(spark, data_dir)
+    s = labelled_scores(spark, data_dir, columns=["model_version", "conformal_prediction_set"])
     label = F.when(F.col("y") == 1, F.lit("fraud")).otherwise(F.lit("legit"))
     return s.groupBy("model_version").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -86,7 +86,7 @@ def conformal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_set_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of prediction-set sizes by model version and decision."""
-    store = prediction_store(spark, data_dir)
+    store = prediction_store(spark, data_dir, ["model_version", "decision", "conformal_prediction_set"])
     per = store.groupBy("model_version", "decision", F.size("conformal_prediction_set").cast("int").alias("set_size")).agg(
         F.count(F.lit(1)).alias("rows"))
     from pyspark.sql import Window

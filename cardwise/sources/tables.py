@@ -164,15 +164,19 @@ def read_raw_csv(spark: SparkSession, transactions_path: str, identity_path: str
     na_tokens = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "<NA>", "#N/A", "n/a", "-NaN", "-nan"]
 
     def read(path: str, schema: T.StructType) -> DataFrame:
-        as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-        raw = spark.read.schema(as_text).option("header", True).csv(path)
+        # Header names decide the columns; every value is read as text first.
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        present = set(raw.columns)
+        typed = {f.name: f.dataType for f in schema.fields}
         cols = []
-        for field in schema.fields:
-            c = F.col(field.name)
+        for name in [f.name for f in schema.fields] + [c for c in raw.columns if c not in typed]:
+            dtype = typed.get(name, T.StringType())
+            if name not in present:
+                cols.append(F.lit(None).cast(dtype).alias(name))
+                continue
+            c = F.col(name)
             c = F.when(c.isin(na_tokens), F.lit(None)).otherwise(c)
-            if not isinstance(field.dataType, T.StringType):
-                c = c.try_cast(field.dataType) if field.dataType != T.DoubleType() else c.try_cast("double")
-            cols.append(c.cast(field.dataType).alias(field.name))
+            cols.append((c if isinstance(dtype, T.StringType) else c.try_cast(dtype)).alias(name))
         return raw.select(*cols)
 
     return read(transactions_path, transactions_schema), read(identity_path, identity_schema)
@@ -183,3 +187,11 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def read_split(spark: SparkSession, prepared_dir: str, split: str) -> DataFrame:
+    """One split of a prepared table (``<prepared_dir>/splits``, partitioned by
+    split): the filter prunes to that split's folder."""
+    from pyspark.sql import functions as F
+
+    return spark.read.parquet(os.path.join(prepared_dir, "splits")).where(F.col("split") == split)
