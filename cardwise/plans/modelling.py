@@ -74,12 +74,16 @@ def train_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return summary
 
 
-CANDIDATES = {
-    "logistic_regression": [{}],
-    "boosted_trees": [{"n_trees": 50, "depth": 4, "learning_rate": 0.1},
-                      {"n_trees": 100, "depth": 4, "learning_rate": 0.05},
-                      {"n_trees": 100, "depth": 6, "learning_rate": 0.05}],
+# Candidate grids per model family; the default search compares the two
+# families' default settings.
+GRIDS = {
+    "logistic_regression": {"logistic_regression": [{}]},
+    "boosted_trees": {"boosted_trees": [{"n_trees": 50, "depth": 4, "learning_rate": 0.1},
+                                        {"n_trees": 100, "depth": 4, "learning_rate": 0.05},
+                                        {"n_trees": 100, "depth": 6, "learning_rate": 0.05}]},
+    "default": {"logistic_regression": [{}], "boosted_trees": [{"n_trees": 50, "depth": 4, "learning_rate": 0.1}]},
 }
+CANDIDATES = GRIDS["default"]
 
 
 def _fit(kind: str, params: dict, rows: DataFrame) -> FittedModel:
@@ -88,23 +92,31 @@ def _fit(kind: str, params: dict, rows: DataFrame) -> FittedModel:
     return models.fit_boosted_trees(rows, **params)
 
 
-def fold_metrics(spark: SparkSession, data_dir: str, candidates: dict | None = None, n_splits: int = 3) -> DataFrame:
-    """Metrics of every candidate on every expanding time fold of the train split."""
+def fold_metrics(spark: SparkSession, data_dir: str, candidates: dict | None = None, n_splits: int = 3,
+                 parallel_fits: int = 3) -> DataFrame:
+    """Metrics of every candidate on every expanding time fold of the train
+    split. Fits are independent Spark jobs; a few run concurrently so small
+    folds do not leave the cluster idle."""
+    from concurrent.futures import ThreadPoolExecutor
+
     candidates = candidates or CANDIDATES
     frame = split_features(spark, data_dir)
     train = frame.where(F.col("split") == "train").withColumn("n", splits.split_cuts(F.col("n"))[0])
     folds = splits.expanding_folds(train.select("TransactionID", "position", "n"), n_splits)
     rows = train.join(folds, "TransactionID").persist()
-    out = []
-    ordinal = 0
-    for kind, grid in candidates.items():
-        for params in grid:
-            for fold in range(n_splits):
-                part = rows.where(F.col("fold") == fold)
-                model = _fit(kind, params, part.where(F.col("role") == "train"))
-                m = models.score_metrics(model.predict(part.where(F.col("role") == "test")))
-                out.append((ordinal, kind, str(sorted(params.items())), fold, m["average_precision"], m["roc_auc"], m["brier"]))
-            ordinal += 1
+    tasks = []
+    for ordinal, (kind, params) in enumerate((k, p) for k, grid in candidates.items() for p in grid):
+        tasks += [(ordinal, kind, params, fold) for fold in range(n_splits)]
+
+    def run(task):
+        ordinal, kind, params, fold = task
+        part = rows.where(F.col("fold") == fold)
+        model = _fit(kind, params, part.where(F.col("role") == "train"))
+        m = models.score_metrics(model.predict(part.where(F.col("role") == "test")))
+        return (ordinal, kind, str(sorted(params.items())), fold, m["average_precision"], m["roc_auc"], m["brier"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        out = list(pool.map(run, tasks))
     rows.unpersist()
     return spark.createDataFrame(out, "candidate int, model string, params string, fold int, pr_auc double, "
                                       "roc_auc double, brier double")
@@ -122,18 +134,22 @@ def summarise_folds(per_fold: DataFrame) -> DataFrame:
     return agg.withColumn("is_best", F.row_number().over(w) == 1)
 
 
-def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean expanding-fold metrics per logistic / boosted-tree candidate."""
-    return summarise_folds(fold_metrics(spark, data_dir))
+def cv_summary(spark: SparkSession, data_dir: str, model_candidate: str = "default") -> DataFrame:
+    """Mean expanding-fold metrics per candidate of a model family's grid
+    (``logistic_regression``, ``boosted_trees`` or ``default`` = both
+    families' default settings) and the best one."""
+    return summarise_folds(fold_metrics(spark, data_dir, GRIDS[model_candidate]))
 
 
-def tune_model_time_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_model_time_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                       model_candidate: str = "default") -> DataFrame:
     """Grid-search candidates on expanding time folds, refit the best on all
     train rows, save it and report its validation metrics."""
-    summary = cv_summary(spark, data_dir).persist()
+    grid = GRIDS[model_candidate]
+    summary = cv_summary(spark, data_dir, model_candidate).persist()
     best = summary.where("is_best").collect()[0]
     kind = best["model"]
-    params = next(p for p in CANDIDATES[kind] if str(sorted(p.items())) == best["params"])
+    params = next(p for p in grid[kind] if str(sorted(p.items())) == best["params"])
     frame = split_features(spark, data_dir)
     model = _fit(kind, params, frame.where(F.col("split") == "train"))
     m = models.score_metrics(model.predict(frame.where(F.col("split") == "validation")))
