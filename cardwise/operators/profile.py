@@ -18,10 +18,6 @@ SERVING_INCOMPATIBLE = ("isFraud",)
 AMOUNT_QUANTILES = [("p25", 0.25), ("p50", 0.50), ("p75", 0.75), ("p95", 0.95), ("p99", 0.99)]
 
 
-def _numeric(field: T.StructField) -> bool:
-    return isinstance(field.dataType, T.NumericType)
-
-
 def _floating(field: T.StructField) -> bool:
     return isinstance(field.dataType, (T.DoubleType, T.FloatType))
 

@@ -78,8 +78,6 @@ def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_join_stream(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
     """Each stored decision with its newest valid label arriving within the
     horizon after scoring, from a stream-stream join of the two topics."""
-    from pyspark.sql import functions as F
-
     from cardwise.operators.store import latest_by_key
     from cardwise.streaming.stateful import decision_label_matches, latest_decisions
 

@@ -95,3 +95,21 @@ def test_event_features_canonical_fields_win(spark):
     assert fields["TransactionAmt"] == 42.06
     assert fields["addr1"] == 300.0
     assert fields["card1"] == 99
+
+
+def test_invalid_event_rate_matches_python(spark, sf_mid):
+    got = {r["window_start"]: r for r in jobs.invalid_event_rate(spark, sf_mid).collect()}
+    want = {}
+    for r in read_table(spark, sf_mid, "txn_messages").collect():
+        hour = r["timestamp"].replace(minute=0, second=0, microsecond=0)
+        ok, err = ref.transaction_event(bytes(r["value"] or b""))
+        w = want.setdefault(hour, [0, 0, 0, 0])
+        w[0] += 1
+        w[1] += 0 if ok else 1
+        w[2] += err == "UnicodeDecodeError"
+        w[3] += err == "ValidationError"
+    assert set(got) == set(want)
+    for hour, (messages, invalid, uni, val) in want.items():
+        g = got[hour]
+        assert (g["messages"], g["invalid"], g["unicode_errors"], g["validation_errors"]) == (messages, invalid, uni, val)
+        assert abs(g["invalid_rate"] - invalid / messages) < 1e-12
