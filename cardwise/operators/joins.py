@@ -17,29 +17,33 @@ def joined_columns(txn: DataFrame, identity: DataFrame | None) -> list[str]:
     return list(txn.columns) + [c for c in extra if c not in txn.columns]
 
 
+def _fail_on_repeats(df: DataFrame, side: str) -> DataFrame:
+    """Rows of ``df``, failing at execution if the key repeats. The per-key
+    count is a window partitioned by the key, so its shuffle is the one the
+    following join needs anyway (the join reuses that partitioning)."""
+    n = F.count(F.lit(1)).over(Window.partitionBy(KEY))
+    counted = df.withColumn("_per_key", n)
+    ok = F.when(F.col("_per_key") > 1, F.raise_error(F.concat(
+        F.lit(f"TransactionID repeats in {side}: "), F.col(KEY).cast("string")))).isNull()
+    return counted.where(ok).drop("_per_key")
+
+
 def join_identity(txn: DataFrame, identity: DataFrame | None, check_unique: bool = True) -> DataFrame:
     """Left-join every transaction with its identity record on TransactionID.
 
     Identity rows without a transaction are dropped; transactions without
     identity get null identity columns; values are copied unchanged. With
     ``check_unique`` the result fails at execution if the key repeats on
-    either side. The check rides on the join's own shuffle: both sides are
-    full-outer joined on the key, so a per-key count over the already
-    key-partitioned output finds duplicates on either side (including
-    identity duplicates without a transaction) without another exchange.
+    either side (identity duplicates without a transaction included); the
+    check adds no shuffle of its own.
     """
     if identity is None:
         return txn
     extra = [c for c in identity.columns if c != KEY and c not in txn.columns]
-    if not check_unique:
-        return txn.join(identity.select(KEY, *extra), KEY, "left")
-    t = txn.withColumn("_has_txn", F.lit(True))
-    i = identity.select(KEY, *extra).withColumn("_has_identity", F.lit(True))
-    j = t.join(i, KEY, "full_outer").withColumn("_per_key", F.count(F.lit(1)).over(Window.partitionBy(KEY)))
-    ok = F.when(F.col("_per_key") > 1, F.raise_error(F.concat(
-        F.lit("TransactionID repeats in transactions or identity: "), F.col(KEY).cast("string")
-    )).cast("boolean")).otherwise(F.lit(True))
-    return j.where(ok).where(F.col("_has_txn")).select(*[F.col(c) for c in txn.columns], *[F.col(c) for c in extra])
+    right = identity.select(KEY, *extra)
+    if check_unique:
+        return _fail_on_repeats(txn, "transactions").join(_fail_on_repeats(right, "identity"), KEY, "left")
+    return txn.join(right, KEY, "left")
 
 
 def duplicate_keys(df: DataFrame, key: str = KEY) -> DataFrame:
