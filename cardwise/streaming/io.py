@@ -92,15 +92,61 @@ class BatchLog:
 
 class KeyedStore(BatchLog):
     """An insert-or-replace store kept as a batch log; its view holds the
-    newest row per key by ``order`` (batch id first)."""
+    newest row per key by ``order`` (batch id first).
+
+    ``compact`` writes the current view as a snapshot covering every batch up
+    to the newest one; later views read the newest snapshot plus the batches
+    after it, so reading the store does not grow with its whole history.
+    Snapshot rows keep their batch id, so newer batches still replace them.
+    """
 
     def __init__(self, path: str, keys: Sequence[str], order: Sequence[str]):
         super().__init__(path)
         self.keys = list(keys)
         self.order = list(order)
 
+    @property
+    def snapshot_root(self) -> str:
+        return self.path.rstrip("/") + "_snapshots"
+
+    def _latest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.snapshot_root)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        done = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("through=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append((int(name.split("=", 1)[1]), status.getPath().toString()))
+        return max(done) if done else None
+
+    def rows(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
+        """Newest snapshot (if any) plus the log batches written after it."""
+        snap = self._latest_snapshot(spark)
+        log = self.read(spark, schema)
+        if snap is None:
+            return log
+        through, path = snap
+        return spark.read.parquet(path).unionByName(log.where(F.col("batch_id") > through))
+
     def view(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        return latest_by_key(self.read(spark, schema), self.keys, self.order)
+        return latest_by_key(self.rows(spark, schema), self.keys, self.order)
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Snapshot the current view; returns the batch id it covers."""
+        if not self.exists(spark):
+            return None
+        through = self.read(spark).agg(F.max("batch_id")).collect()[0][0]
+        if through is None:
+            return None
+        snap = self._latest_snapshot(spark)
+        if snap is not None and snap[0] >= through:
+            return snap[0]
+        current = latest_by_key(self.rows(spark).where(F.col("batch_id") <= through), self.keys, self.order)
+        current.write.mode("overwrite").parquet(f"{self.snapshot_root}/through={int(through)}")
+        return int(through)
 
 
 class Topic(BatchLog):

@@ -64,6 +64,7 @@ class ScoringStream:
     max_files_per_trigger: int | None = None
     fail_after_store: Callable[[int], bool] | None = None
     stop_after_valid: int | None = None
+    compact_every: int | None = 100
     valid_seen: int = field(default=0)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -94,6 +95,8 @@ class ScoringStream:
                 F.to_json(F.struct(*[c for c in written.columns])).alias("value")), batch_id)
             if self.stop_after_valid is not None:
                 self.valid_seen += written.count()
+            if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+                self.paths.store.compact(spark)
         finally:
             checked.unpersist()
 

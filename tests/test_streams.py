@@ -68,3 +68,20 @@ def test_monitor_stream(spark, sf_mid):
 def test_bounded_consume_stops(spark, sf_small):
     got = streams.bounded_consume(spark, sf_small, max_messages=10)
     assert got.count() >= 10
+
+
+def test_store_compaction_keeps_the_view(spark, sf_small):
+    import tempfile
+
+    from cardwise.streaming.io import KeyedStore
+
+    root = tempfile.mkdtemp(prefix="store-")
+    store = KeyedStore(root + "/store", ["k"], ["batch_id"])
+    # Made-up rows: key b is replaced in batch 1 and again after the snapshot.
+    store.write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    store.write(spark.createDataFrame([("b", 2)], "k string, v int"), 1)
+    assert store.compact(spark) == 1
+    store.write(spark.createDataFrame([("b", 3), ("c", 1)], "k string, v int"), 2)
+    got = {r["k"]: r["v"] for r in store.view(spark).collect()}
+    assert got == {"a": 1, "b": 3, "c": 1}
+    assert store.rows(spark).count() == 4
