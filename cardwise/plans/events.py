@@ -21,10 +21,19 @@ def validate_transaction_events(spark: SparkSession, data_dir: str) -> DataFrame
     return events.validate_transaction_messages(msgs).select("partition", "offset", "valid", "error_type")
 
 
-def dead_letter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dead-letter record for every rejected transaction event record."""
+def dead_letter_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A dead-letter record for every rejected transaction event record; the
+    records are published to the dead-letter topic keyed by their id (the
+    scoring stream does the same per micro-batch before committing)."""
+    from cardwise.session import scratch_path
+    from cardwise.streaming.io import Topic
+
     msgs = tables(spark, data_dir, "txn_messages")[0]
-    return events.dead_letters(events.validate_transaction_messages(msgs))
+    dead = events.dead_letters(events.validate_transaction_messages(msgs))
+    topic = Topic(output_dir or scratch_path(spark, "dead-letter-events"))
+    topic.publish(dead.select(F.col("dead_letter_id").alias("key"), F.to_json(F.struct(*dead.columns)).alias("value")), 0)
+    published = spark.read.parquet(topic.path).select(F.from_json("value", dead.schema).alias("d")).select("d.*")
+    return published
 
 
 def invalid_event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
