@@ -4,7 +4,7 @@ the final state of its sink as a DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 from cardwise.plans.events import DEFAULT_MODEL, DEFAULT_POLICY, scoring_artifacts
 from cardwise.session import configure, scratch_path

@@ -85,3 +85,29 @@ def test_store_compaction_keeps_the_view(spark, sf_small):
     got = {r["k"]: r["v"] for r in store.view(spark).collect()}
     assert got == {"a": 1, "b": 3, "c": 1}
     assert store.rows(spark).count() == 4
+
+
+def test_stream_without_dead_letter_target_fails_on_invalid_event(spark, sf_small):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    job = streams.scoring_stream_job(spark, sf_small, dead_letters_enabled=False)
+    with pytest.raises(StreamingQueryException):
+        job.run(spark)
+    # Nothing was committed: a second run with dead letters enabled starts from the first offset.
+    retry = streams.scoring_stream_job(spark, sf_small, job.paths.root)
+    retry.run(spark)
+    assert retry.store_view(spark).count() == events.score_events(spark, sf_small).count()
+
+
+def test_decisions_published_for_every_stored_event(spark, sf_small):
+    import os
+
+    job = streams.scoring_stream_job(spark, sf_small)
+    job.run(spark)
+    published = spark.read.parquet(job.paths.decisions.path)
+    stored = job.store_view(spark)
+    keys = published.select(F.get_json_object("value", "$.event_id").alias("event_id")).distinct()
+    assert keys.exceptAll(stored.select("event_id")).count() == 0
+    assert stored.select("event_id").exceptAll(keys).count() == 0
+    assert os.path.isdir(job.paths.checkpoint.replace("file:", ""))
