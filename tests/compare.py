@@ -86,7 +86,7 @@ def assert_same(spark_df, sql: str, data_dir: str, rel: float = 1e-9, abs_: floa
     want = duckdb_frame(sql, data_dir)
     cols = [c for c in got.columns if c not in ignore]
     missing = [c for c in cols if c not in want.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"statement lacks columns {missing}"
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     g = sorted(_rows(got, cols), key=_sort_key)
     w = sorted(_rows(want, cols), key=_sort_key)

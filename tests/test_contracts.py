@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cardwise.operators import events
 from cardwise.plans import events as jobs
 from cardwise.sources.tables import MESSAGE_SCHEMA, read_table
-from tests import reference_validators as ref
+from tests import python_contracts as ref
 
 
 def _messages(spark, payloads):
