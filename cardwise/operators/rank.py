@@ -23,6 +23,17 @@ _PID = "_rk_pid"
 _IDX = "_rk_idx"
 
 
+def range_partitions(spark) -> int:
+    """Number of range partitions for a global order: the session's shuffle
+    partition count (size it to the data, about 128 MB per partition), at
+    least four per core. Adaptive execution merges partitions that turn out
+    small; ``cardwise.rank.partitions`` overrides the choice."""
+    explicit = spark.conf.get("cardwise.rank.partitions", None)
+    if explicit:
+        return int(explicit)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+
+
 def _order_exprs(order_cols: Sequence[str | Column], descending: bool) -> list[Column]:
     exprs = []
     for c in order_cols:
@@ -44,7 +55,7 @@ def ordered_positions(df: DataFrame, order_cols: Sequence[str | Column], *,
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = num_partitions or range_partitions(spark)
     order = _order_exprs(order_cols, descending)
     local = (df.repartitionByRange(n_parts, *order)
              .sortWithinPartitions(*order)
