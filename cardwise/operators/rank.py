@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +69,12 @@ def ordered_positions(df: DataFrame, order_cols: Sequence[str | Column], *,
             local = local.withColumn(f"_rk_local_{c}", F.sum(F.col(c)).over(running))
         for c in prev_cols:
             local = local.withColumn(f"_rk_lag_{c}", F.lag(F.col(c)).over(w))
-    local = local.checkpoint(eager=True)
+    # Cache while checkpointing: writing the checkpoint is a second pass over
+    # the sorted partitions, which then reads the cache instead of sorting again.
+    local = local.persist(StorageLevel.MEMORY_AND_DISK)
+    frozen = local.checkpoint(eager=True)
+    local.unpersist()
+    local = frozen
 
     stats = local.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rk_n"),
                                     *[F.sum(F.col(c)).alias(f"_rk_s_{c}") for c in sum_cols],
