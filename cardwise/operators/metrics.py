@@ -140,11 +140,13 @@ def grid_counts(df: DataFrame, p: str, y: str, approve_grid: Sequence[float], bl
     return df.groupBy(*group_cols).agg(*aggs)
 
 
-def _pair_struct(i: int, a: float, j: int, b: float, costs: dict) -> Column:
+def _pair_measures(af: Column, al: Column, bf: Column, bl: Column, approve: Column, block: Column,
+                   costs: dict) -> list[Column]:
+    """Decision measures of one (approve, block) pair from the per-threshold
+    counts of frauds/legits approved (p <= a) and blocked (p >= b)."""
     n, frauds = F.col("n").cast("double"), F.col("frauds").cast("double")
     legit = n - frauds
-    af, al, bf, bl = (F.col(f"af{i}").cast("double"), F.col(f"al{i}").cast("double"),
-                      F.col(f"bf{j}").cast("double"), F.col(f"bl{j}").cast("double"))
+    af, al, bf, bl = af.cast("double"), al.cast("double"), bf.cast("double"), bl.cast("double")
     approved, blocked = af + al, bf + bl
     reviewed = n - approved - blocked
     reviewed_fraud = frauds - af - bf
@@ -154,15 +156,14 @@ def _pair_struct(i: int, a: float, j: int, b: float, costs: dict) -> Column:
 
     utility = (F.lit(costs["fraud_loss"]) * bf - F.lit(costs["false_block_cost"]) * bl
                - F.lit(costs["review_cost"]) * reviewed)
-    return F.struct(
-        F.lit(i).alias("a_idx"), F.lit(j).alias("b_idx"),
-        F.lit(float(a)).alias("approve_threshold"), F.lit(float(b)).alias("block_threshold"),
+    return [
+        approve.alias("approve_threshold"), block.alias("block_threshold"),
         approved.cast("long").alias("approve_count"), reviewed.cast("long").alias("review_count"),
         blocked.cast("long").alias("block_count"),
         ratio(approved, n).alias("approve_rate"), ratio(reviewed, n).alias("review_rate"), ratio(blocked, n).alias("block_rate"),
         ratio(bf, blocked).alias("block_precision"), ratio(bf, frauds).alias("block_recall"),
         ratio(reviewed_fraud, frauds).alias("review_fraud_capture_rate"), ratio(af, approved).alias("approval_fraud_rate"),
-        ratio(bl, legit).alias("false_block_rate"), utility.alias("expected_utility"))
+        ratio(bl, legit).alias("false_block_rate"), utility.alias("expected_utility")]
 
 
 def threshold_grid(df: DataFrame, p: str = "p", y: str = "y", approve_grid: Sequence[float] = DEFAULT_APPROVE_GRID,
@@ -170,14 +171,26 @@ def threshold_grid(df: DataFrame, p: str = "p", y: str = "y", approve_grid: Sequ
                    group_cols: Sequence[str] = ()) -> DataFrame:
     """Decision measures for every (approve, block) pair with approve < block,
     ranked by utility desc, block recall desc, false-block rate asc, then grid
-    order. The data is read once; pairs are derived from per-threshold counts."""
+    order. The data is read once; pairs are derived from per-threshold counts
+    (the counts travel as arrays, so the measures are written once, not once
+    per pair)."""
     costs = {**DEFAULT_COSTS, **(costs or {})}
     counts = grid_counts(df, p, y, approve_grid, block_grid, group_cols)
-    pairs = [_pair_struct(i, a, j, b, costs) for i, a in enumerate(approve_grid)
-             for j, b in enumerate(block_grid) if a < b]
+    pairs = [(i, a, j, b) for i, a in enumerate(approve_grid) for j, b in enumerate(block_grid) if a < b]
     if not pairs:
         raise ValueError("the grid has no pair with approve < block")
-    rows = counts.select(*group_cols, "n", F.explode(F.array(*pairs)).alias("r")).select(*group_cols, "n", "r.*")
+    arrays = counts.select(
+        *group_cols, "n", "frauds",
+        F.array(*[F.col(f"af{i}") for i in range(len(approve_grid))]).alias("_af"),
+        F.array(*[F.col(f"al{i}") for i in range(len(approve_grid))]).alias("_al"),
+        F.array(*[F.col(f"bf{j}") for j in range(len(block_grid))]).alias("_bf"),
+        F.array(*[F.col(f"bl{j}") for j in range(len(block_grid))]).alias("_bl"),
+        F.explode(F.array(*[F.struct(F.lit(i + 1).alias("i"), F.lit(float(a)).alias("a"), F.lit(j + 1).alias("j"),
+                                     F.lit(float(b)).alias("b")) for i, a, j, b in pairs])).alias("_pair"))
+    i, j = F.col("_pair.i"), F.col("_pair.j")
+    rows = arrays.select(*group_cols, "n", i.alias("a_idx"), j.alias("b_idx"), *_pair_measures(
+        F.element_at("_af", i), F.element_at("_al", i), F.element_at("_bf", j), F.element_at("_bl", j),
+        F.col("_pair.a"), F.col("_pair.b"), costs))
     order = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
     w = order.orderBy(F.col("expected_utility").desc(), F.col("block_recall").desc(), F.col("false_block_rate").asc(),
                       F.col("a_idx").asc(), F.col("b_idx").asc())
@@ -191,8 +204,8 @@ def decision_report(df: DataFrame, p: str = "p", y: str = "y", approve: float =
         raise ValueError("approve threshold must be below block threshold")
     costs = {**DEFAULT_COSTS, **(costs or {})}
     counts = grid_counts(df, p, y, [approve], [block])
-    return counts.select(_pair_struct(0, approve, 0, block, costs).alias("r")).select("r.*").drop(
-        "a_idx", "b_idx", "approve_threshold", "block_threshold")
+    return counts.select(*_pair_measures(F.col("af0"), F.col("al0"), F.col("bf0"), F.col("bl0"), F.lit(float(approve)),
+                                         F.lit(float(block)), costs)).drop("approve_threshold", "block_threshold")
 
 
 def constrained_pick(ranked: DataFrame, max_false_block_rate: float | None = None, max_review_rate: float | None = None,
