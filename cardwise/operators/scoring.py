@@ -48,16 +48,22 @@ def logistic_probability(terms: list, features: dict[str, Column] | None = None)
     def feat(name: str) -> Column:
         return features.get(name, F.col(name))
 
+    def num(v) -> Column:
+        # A missing term value stays missing: the probability becomes null and
+        # the decision policy reports the row as an error.
+        return F.lit(None).cast("double") if v is None else F.lit(float(v))
+
     intercept = sum(float(r["weight"]) for r in terms if r["feature"] == "intercept")
     logit = F.lit(intercept)
     for name in NUMERIC_FEATURES:
         for r in terms:
             if r["feature"] == name and r["level"] is None:
                 x = feat(name).cast("double")
-                x = F.when(x.isNull() | F.isnan(x), F.lit(r["impute_value"])).otherwise(x)
-                logit = logit + F.lit(float(r["weight"])) * (x - F.lit(float(r["center"]))) / F.lit(float(r["spread"]))
+                x = F.when(x.isNull() | F.isnan(x), num(r["impute_value"])).otherwise(x)
+                logit = logit + num(r["weight"]) * F.try_divide(x - num(r["center"]), num(r["spread"]))
     for name in CATEGORICAL:
-        levels = [(r["level"], float(r["weight"])) for r in terms if r["feature"] == name and r["level"] is not None]
+        levels = [(r["level"], float(r["weight"])) for r in terms
+                  if r["feature"] == name and r["level"] is not None and r["weight"] is not None]
         if not levels:
             continue
         weights = F.create_map(*[item for lv, w in levels for item in (F.lit(lv), F.lit(w))])
