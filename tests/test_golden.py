@@ -157,3 +157,17 @@ def test_side_missingness(spark):
     df = spark.createDataFrame([("a", None), ("a", float("nan")), ("a", 1.0)], "side string, amount double")
     r = monitoring.side_missingness(df, "side").collect()[0]
     assert r["rate"] == pytest.approx(2 / 3)
+
+
+def test_missing_model_term_gives_policy_error(spark):
+    # A made-up model whose amount term lacks its spread: probabilities are
+    # null and every decision is reported as a policy error.
+    from pyspark.sql import Row
+
+    terms = [Row(model_version="m", feature="intercept", level=None, impute_value=None, center=None, spread=None, weight=-2.0),
+             Row(model_version="m", feature="TransactionAmt", level=None, impute_value=1.0, center=2.0, spread=None, weight=0.5)]
+    df = spark.createDataFrame([(10.0,), (None,)], "TransactionAmt double")
+    scored = df.select(scoring.logistic_probability(terms).alias("p"))
+    assert [r["p"] for r in scored.collect()] == [None, None]
+    d = scored.select(scoring.policy_decision(F.col("p"), F.array(F.lit("legit")), 0.2, 0.8).alias("d")).collect()
+    assert all(r["d"]["policy_error"] and r["d"]["decision"] is None for r in d)
