@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwise.operators import events, monitoring
 from cardwise.operators.store import latest_by_key, newest
-from cardwise.sources.tables import DECISION_LOG_SCHEMA, MESSAGE_SCHEMA, table_path
+from cardwise.sources.tables import DECISION_LOG_SCHEMA, MESSAGE_SCHEMA
 from cardwise.streaming.io import BatchLog, KeyedStore, Topic, sub, topic_stream, use_rocksdb_state
 
 LABEL_TOPIC = "fraud-labels"
@@ -90,10 +90,10 @@ def decision_label_matches(spark: SparkSession, decisions_source: str | dict, la
     q = (joined.writeStream.outputMode("append").foreachBatch(lambda df, bid: log.write(df, bid))
          .option("checkpointLocation", sub(root, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
-    return log.read(spark, _MATCH_SCHEMA(spark))
+    return log.read(spark, _match_schema())
 
 
-def _MATCH_SCHEMA(spark: SparkSession):
+def _match_schema():
     from pyspark.sql import types as T
     return T.StructType([
         T.StructField("event_id", T.StringType()), T.StructField("d_tid", T.LongType()),
@@ -197,6 +197,3 @@ class ReviewRateMonitor:
         final = last.where(F.col("batch_id") == final_batch)
         return monitoring.review_rate_alert(final, self.reference_review_rate, self.threshold_multiplier)
 
-
-def decision_log_path(data_dir: str) -> str:
-    return table_path(data_dir, "decision_log")
