@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +66,9 @@ def data_profile(spark: SparkSession, data_dir: str, output_dir: str | None = No
     tables go to CSV and the headline facts to JSON under ``output_dir``;
     the returned DataFrame lists every fact as (section, name, value)."""
     txn, identity = tables(spark, data_dir, "card_txn", "card_identity")
-    j = joined(spark, data_dir)
+    # The joined table feeds two outputs (missingness, cardinality); keep it
+    # instead of joining twice. Lost blocks are recomputed from the inputs.
+    j = joined(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     output_dir = output_dir or scratch_path(spark, "profile")
     totals = profile.profile_totals(txn, identity)
     amounts = profile.amount_summary(txn)
@@ -98,4 +101,5 @@ def data_profile(spark: SparkSession, data_dir: str, output_dir: str | None = No
          ("columns", "profiled", str(len(j.columns)))], "section string, name string, value string")
     report = facts.unionByName(flags)
     write_report_json(report, os.path.join(output_dir, "summary"))
+    j.unpersist()
     return spark.read.schema(report.schema).json(os.path.join(output_dir, "summary"))
