@@ -111,3 +111,42 @@ def test_decisions_published_for_every_stored_event(spark, sf_small):
     assert keys.exceptAll(stored.select("event_id")).count() == 0
     assert stored.select("event_id").exceptAll(keys).count() == 0
     assert os.path.isdir(job.paths.checkpoint.replace("file:", ""))
+
+
+def test_restart_in_the_middle_of_several_batches(spark, sf_small):
+    import tempfile
+
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    from cardwise.streaming.scoring_stream import ScoringStream, ScoringStreamPaths
+
+    import glob
+    import shutil
+
+    # The topic as three record files (one per topic partition) so the stream runs three micro-batches.
+    msgs = read_table(spark, sf_small, "txn_messages")
+    staging, flat = tempfile.mkdtemp(prefix="topic-staging-"), tempfile.mkdtemp(prefix="topic-files-")
+    for p in range(3):
+        msgs.where(F.col("partition") == p).coalesce(1).write.parquet(f"{staging}/file{p}")
+        shutil.copy(glob.glob(f"{staging}/file{p}/*.parquet")[0], f"{flat}/records-{p}.parquet")
+
+    terms, knots, policy = events.scoring_artifacts(spark, sf_small)
+
+    def job(root, **kw):
+        return ScoringStream(source=flat, paths=ScoringStreamPaths(root), terms=terms, knots=knots, policy=policy,
+                             model_version=events.DEFAULT_MODEL, max_files_per_trigger=1, **kw)
+
+    straight = job(tempfile.mkdtemp(prefix="straight-"))
+    straight.run(spark)
+    root = tempfile.mkdtemp(prefix="restarted-")
+    with pytest.raises(StreamingQueryException):
+        job(root, fail_after_store=lambda b: b == 1).run(spark)
+    resumed = job(root)
+    resumed.run(spark)
+    a = straight.store_view(spark).select(*SCORED)
+    b = resumed.store_view(spark).select(*SCORED)
+    assert a.count() == b.count() == b.select("event_id").distinct().count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    batches = sorted(r["batch_id"] for r in resumed.paths.store.read(spark).select("batch_id").distinct().collect())
+    assert batches == [0, 1, 2]
