@@ -44,14 +44,17 @@ def _file_source_path(spark: SparkSession, path: str) -> str:
 
 
 def topic_stream(spark: SparkSession, source: str | dict, schema: T.StructType = MESSAGE_SCHEMA,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Records of a topic from the earliest offset.
 
     ``source`` is a path (folder or file of records with the Kafka layout) or
     a dict of Kafka options (``kafka.bootstrap.servers``, ``subscribe``...).
+    Micro-batches are bounded by files (folders) or offsets (Kafka).
     """
     if isinstance(source, dict):
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
         for k, v in source.items():
             reader = reader.option(k, v)
         return reader.load().select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -62,6 +62,7 @@ class ScoringStream:
     model_version: str
     dead_letters_enabled: bool = True
     max_files_per_trigger: int | None = None
+    max_offsets_per_trigger: int | None = None
     fail_after_store: Callable[[int], bool] | None = None
     stop_after_valid: int | None = None
     compact_every: int | None = 100
@@ -101,7 +102,8 @@ class ScoringStream:
             checked.unpersist()
 
     def start(self, spark: SparkSession):
-        stream = topic_stream(spark, self.source, max_files_per_trigger=self.max_files_per_trigger)
+        stream = topic_stream(spark, self.source, max_files_per_trigger=self.max_files_per_trigger,
+                              max_offsets_per_trigger=self.max_offsets_per_trigger)
         return (stream.writeStream.foreachBatch(self.process_batch)
                 .option("checkpointLocation", self.paths.checkpoint)
                 .trigger(availableNow=True).start())
