@@ -166,17 +166,20 @@ def tune_model_time_cv(spark: SparkSession, data_dir: str, output_dir: str | Non
 def train_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the boosted-tree candidate (50 trees, depth 4, rate 0.1) on the
     train split; reports its validation metrics and saves the model."""
-    frame = split_features(spark, data_dir)
+    frame = split_features(spark, data_dir).persist()
     model = models.fit_boosted_trees(frame.where(F.col("split") == "train"))
     m = models.score_metrics(model.predict(frame.where(F.col("split") == "validation")))
     model.save(spark, output_dir or scratch_path(spark, "boosted-trees"), {"model_version": "risk-gbt-local"})
+    frame.unpersist()
     return spark.createDataFrame([("boosted_trees", 50, 4, 0.1, m["roc_auc"], m["average_precision"], m["brier"])],
                                  "model string, n_trees int, depth int, learning_rate double, validation_roc_auc double, "
                                  "validation_pr_auc double, validation_brier double")
 
 
 def _raw_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FittedModel]:
-    frame = split_features(spark, data_dir)
+    # The fit reads the train rows several times; keep the feature frame
+    # (lost blocks are recomputed from the inputs).
+    frame = split_features(spark, data_dir).persist()
     model = models.fit_logistic(frame.where(F.col("split") == "train"))
     return model.predict(frame.where(F.col("split").isin("calibration", "validation"))), model
 
@@ -262,7 +265,7 @@ def global_attribution(spark: SparkSession, data_dir: str, max_background_rows:
     """Rank raw features by mean |Shapley value| of the trained model's fraud
     probability over the first validation rows against the first validation
     rows as background (sampled permutations)."""
-    frame = split_features(spark, data_dir)
+    frame = split_features(spark, data_dir).persist()
     model = models.fit_logistic(frame.where(F.col("split") == "train"))
     b = splits.split_cuts(F.col("n"))[1]
     valid = frame.where(F.col("split") == "validation").withColumn("row_id", F.col("position") - b)
