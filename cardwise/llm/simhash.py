@@ -162,6 +162,14 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 3, max_dista
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_per_component(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate component, the one with the smallest id; of repeated rows, one."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    places = rows.select(F.struct(id_col, "_row").alias("place"), text_col)
+    components = near_duplicate_components(places, shingle_words, max_distance, "place", text_col)
+    return rows.join(components.select("component_id._row").distinct(), "_row", "left_semi").drop("_row")
+
+
 def simhash_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents: 3-word shingles, at most 3 differing bits."""
     return near_duplicate_components(read_table(spark, data_dir, "documents"))

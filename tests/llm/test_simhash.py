@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from cardwise.llm.simhash import fingerprint, fingerprint_links, near_duplicate_components
+from cardwise.llm.simhash import fingerprint, fingerprint_links, near_duplicate_components, one_per_component
 from tests.llm.test_components import roots_by_hand
 
 
@@ -57,3 +57,13 @@ def test_real_and_odd_rows(spark, sf_small):
         assert r.fingerprint == f"{fps[r.doc_id]:016x}"
         assert r.component_id == expected[r.doc_id]
     assert near_duplicate_components(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(3, text), (2, text), (2, text), (5, "other words here"), (None, "no id at all"), (5, "same id but another text"), (7, None), (8, "")]
+    df = spark.createDataFrame([(i, t, k) for k, (i, t) in enumerate(rows)], "doc_id long, text string, component_id int")
+    got = one_per_component(df)
+    assert got.columns == df.columns
+    kept = sorted((str(r.doc_id), r.text or "") for r in got.collect())
+    assert kept == sorted([("2", text), ("5", rows[3][1]), ("None", rows[4][1]), ("5", rows[5][1]), ("7", "")])
