@@ -23,20 +23,11 @@ from pyspark.sql.window import Window
 
 from cardwise.llm.repeats import CHUNK_BITS, Repeated, each_slice, in_chunks, in_order, kept_bytes, repeated_marks, runs_of, slices_of, spans_by_text, window_marks
 from cardwise.llm.tables import read_table
-from cardwise.llm.textarrays import Texts, covered, paired
+from cardwise.llm.textarrays import Texts, covered, names_of, paired
 
 BYTES_PER_MARK = 25
 
 
-def names_of(single: np.ndarray, width: int) -> np.ndarray:
-    """Names of every ``width`` consecutive items, from pairs of names at growing offsets."""
-    names, length = single, 1
-    while length < width:
-        step = min(length, width - length)
-        names, length = paired(names[:-step], names[step:]), length + step
-    return names
-
-
 def word_windows(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Names of word windows, their marks, and the marks once per place."""
     words, text = texts.word_hashes, texts.text_of_word

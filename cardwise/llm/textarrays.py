@@ -32,7 +32,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The name of each ordered pair of names."""
-    return mixed(left * MULTIPLIERS[1] + mixed(right + MULTIPLIERS[0]))
+    x = left * MULTIPLIERS[0]
+    x += right
+    x ^= x >> np.uint64(32)
+    x *= MULTIPLIERS[1]
+    x ^= x >> np.uint64(29)
+    return x
+
+
+def names_of(single: np.ndarray, width: int) -> np.ndarray:
+    """Names of every ``width`` consecutive items, by prefix doubling: each round pairs the names at a larger offset."""
+    names, length = single, 1
+    while length < width:
+        step = min(length, width - length)
+        names, length = paired(names[:-step], names[step:]), length + step
+    return names
 
 
 class Powers:
