@@ -16,11 +16,6 @@ def missing_to_null(c: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)
 
 
-def is_missing(c: str | Column, numeric: bool = True) -> Column:
-    c = col_(c)
-    return (c.isNull() | F.isnan(c)) if numeric else c.isNull()
-
-
 def safe_ratio(num: str | Column, den: str | Column, default: float | None = 0.0) -> Column:
     """num / den, or ``default`` when the denominator is 0 or null."""
     r = F.try_divide(col_(num).cast("double"), col_(den).cast("double"))

@@ -25,9 +25,12 @@ FEATURE_MAPS = ["card_features", "address_features", "email_domain_features", "i
 LABEL_EVENT_KEYS = ["event_id", "transaction_id", "labeled_at", "is_fraud", "label_source", "schema_version"]
 
 # An ISO-8601 text that ends in a zone designator: 'Z' or a +/-hh[:mm] offset.
-ZONED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?([Zz]|[+-]\d{2}(:?\d{2})?)$"
-# A canonical JSON rendering of a non-finite double inside a variant value.
-NON_FINITE_TEXT = r'[:\[,]"(-?Infinity|NaN)"'
+ZONED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?([Zz]|[+-]\d{2}(:?\d{2})?)\z"
+# The same without separators, as in 20260610T120000Z.
+BASIC_TIME_PATTERN = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2}(?:\.\d+)?)([Zz]|[+-]\d{2}(?::?\d{2})?)\z"
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Only numbers with an exponent or hundreds of digits can exceed a double.
+LARGE_NUMBER = r"-?\d[\d.]*[eE][+-]?\d+|\d{300,}"
 
 
 def decoded_text(value: Column) -> Column:
@@ -39,8 +42,17 @@ def utf8_ok(value: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(decoded_text(value)), F.lit(True))
 
 
-def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+def enclosed(text: Column) -> Column:
+    """The text parsed as the first of two array elements, the second being a
+    hash of the text. Anything after the first JSON value (more text, another
+    value, a stray bracket) breaks that shape, which a plain parse would let pass."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.xxhash64(text).cast("string"), F.lit('"]')))
+
+
+def single_value(pair: Column, text: Column) -> Column:
+    """The one JSON value of ``text`` from its enclosed parse; NULL if there is not exactly one."""
+    whole = (F.try_variant_get(pair, "$[1]", "string") == F.xxhash64(text).cast("string")) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _get(v: Column, name: str) -> Column:
@@ -64,13 +76,11 @@ def finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
 
 
-def no_non_finite(v: Column) -> Column:
-    """True unless the value holds a non-finite double at any depth (only
-    overflowing literals such as 1e400 can produce one after parsing)."""
-    sch = F.schema_of_variant(v)
-    has_double = F.coalesce(sch.contains("DOUBLE"), F.lit(False))
-    text = F.to_json(v)
-    return ~has_double | ~F.coalesce(text.rlike(NON_FINITE_TEXT), F.lit(False))
+def no_non_finite(text: Column) -> Column:
+    """True unless the JSON text holds a number beyond the range of a double,
+    at any depth. Strings are blanked first, so their content doesn't matter."""
+    numbers = F.regexp_extract_all(F.regexp_replace(text, JSON_STRING, '""'), F.lit(LARGE_NUMBER), F.lit(0))
+    return F.coalesce(~text.rlike(LARGE_NUMBER) | F.forall(numbers, lambda n: F.abs(n.try_cast("double")) < F.lit(float("inf"))), F.lit(True))
 
 
 def only_keys(keys: Column, allowed: list[str]) -> Column:
@@ -84,9 +94,9 @@ def has_keys(keys: Column, required: list[str]) -> Column:
 
 def parsed_columns(value: Column) -> dict[str, Column]:
     """The per-record values every rule reads, to be projected once (as
-    ``_v``, ``_keys``, ``_utf8``) so the payload is parsed a single time."""
+    ``_pair``, ``_keys``, ``_utf8``, ``_finite``) so the payload is parsed a single time."""
     text = decoded_text(value)
-    return {"_v": parse(text), "_keys": F.json_object_keys(text), "_utf8": utf8_ok(value)}
+    return {"_pair": enclosed(text), "_keys": F.json_object_keys(text), "_utf8": utf8_ok(value), "_finite": no_non_finite(text)}
 
 
 def non_empty_string(v: Column, name: str) -> Column:
@@ -95,18 +105,24 @@ def non_empty_string(v: Column, name: str) -> Column:
 
 
 def positive_integer(v: Column, name: str) -> Column:
+    """A JSON integer above 0 that fits a bigint, the type it is stored as."""
     x = F.try_variant_get(v, f"$.{name}", "bigint")
     return F.coalesce((json_type(v, name) == "BIGINT") & (x > 0), F.lit(False))
 
 
+def _extended(s: Column) -> Column:
+    """A time in basic form written with separators; other texts unchanged."""
+    return F.regexp_replace(s, BASIC_TIME_PATTERN, "$1-$2-$3T$4:$5:$6$7")
+
+
 def zoned_time(v: Column, name: str) -> Column:
-    s = F.try_variant_get(v, f"$.{name}", "string")
+    s = _extended(F.try_variant_get(v, f"$.{name}", "string"))
     return F.coalesce((json_type(v, name) == "STRING") & s.rlike(ZONED_TIME_PATTERN)
                       & F.try_to_timestamp(s).isNotNull(), F.lit(False))
 
 
 def zoned_timestamp(v: Column, name: str) -> Column:
-    return F.try_to_timestamp(F.try_variant_get(v, f"$.{name}", "string"))
+    return F.try_to_timestamp(_extended(F.try_variant_get(v, f"$.{name}", "string")))
 
 
 def non_negative_number(v: Column, name: str) -> Column:
@@ -121,14 +137,14 @@ def optional_non_negative_number(v: Column, name: str) -> Column:
 
 def optional_object(v: Column, name: str) -> Column:
     t = json_type(v, name)
-    inner = _get(v, name)
-    return t.isNull() | (F.coalesce(t.startswith("OBJECT"), F.lit(False)) & no_non_finite(inner))
+    return t.isNull() | F.coalesce(t.startswith("OBJECT"), F.lit(False))
 
 
-def transaction_event_rules(v: Column, keys: Column, ok_utf8: Column) -> tuple[Column, Column]:
+def transaction_event_rules(v: Column, keys: Column, ok_utf8: Column, all_finite: Column) -> tuple[Column, Column]:
     """(valid, error_type) of a raw transaction event from its parsed columns."""
     rules = [
         is_object(v),
+        all_finite,
         only_keys(keys, TRANSACTION_EVENT_KEYS),
         non_empty_string(v, "event_id"),
         positive_integer(v, "transaction_id"),

@@ -25,19 +25,6 @@ RAW_TYPES = {
 }
 
 
-def reindex(df: DataFrame, columns: list[str], types: dict | None = None) -> list[Column]:
-    """Select a fixed column list; columns the frame lacks become typed NULLs."""
-    types = types or RAW_TYPES
-    present = set(df.columns)
-    out = []
-    for c in columns:
-        if c in present:
-            out.append(F.col(c).cast(types[c]).alias(c) if c in types else F.col(c))
-        else:
-            out.append(F.lit(None).cast(types.get(c, T.StringType())).alias(c))
-    return out
-
-
 def log1p_clipped(amount: Column) -> Column:
     """ln(1 + max(amount, 0)); missing (null/NaN) stays null."""
     a = missing_to_null(amount)
@@ -76,7 +63,7 @@ def feature_columns(raw: DataFrame, key_cols: list[str] | None = None) -> list[C
 
     def raw_col(name: str) -> Column:
         if name in present:
-            return F.col(name).cast(RAW_TYPES[name])
+            return F.col(name).try_cast(RAW_TYPES[name])  # text that is no number counts as missing
         return F.lit(None).cast(RAW_TYPES[name])
 
     amt = missing_to_null(raw_col("TransactionAmt"))

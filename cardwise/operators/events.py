@@ -15,44 +15,37 @@ DEAD_LETTER_SCHEMA_VERSION = "v1"
 MAX_ERROR_MESSAGE = 500
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Parsing JSON is CPU-bound: a batch input that arrives as fewer
-    partitions than there are cores (one small file) is spread out first.
-    Inputs of many files are left as they are."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Messages with the parsed payload ``_v``, its key list and UTF-8 flag.
+    """Messages with the parsed payload ``_v``, its key list and flags.
 
-    ``_v`` is guarded by a (always true) partition-id test, which makes the
+    The parse is guarded by an (always true) partition-id test, which makes the
     projection non-deterministic. That keeps later filters on validity above
     it: the optimizer would otherwise push them down and substitute the parse
     into every rule, parsing each payload once per rule instead of once."""
     cols = C.parsed_columns(F.col("value"))
-    cols["_v"] = F.when(F.spark_partition_id() >= 0, cols["_v"])
-    return spread(messages).select("*", *[c.alias(n) for n, c in cols.items()])
+    here = F.spark_partition_id() >= 0
+    cols["_pair"] = F.when(here, cols["_pair"])
+    value = C.single_value(F.col("_pair"), C.decoded_text(F.col("value")))
+    return (messages.select("*", *[c.alias(n) for n, c in cols.items()])
+            .withColumn("_v", F.when(here, value)).drop("_pair"))
 
 
 def validate_transaction_messages(messages: DataFrame) -> DataFrame:
     """Raw records plus ``valid``, ``error_type`` and the parsed value ``_v``."""
-    valid, error = C.transaction_event_rules(F.col("_v"), F.col("_keys"), F.col("_utf8"))
+    valid, error = C.transaction_event_rules(F.col("_v"), F.col("_keys"), F.col("_utf8"), F.col("_finite"))
     return _parsed(messages).select("*", valid.alias("valid"), error.alias("error_type"))
 
 
-def transaction_error_message(error_type: Column, v: Column) -> Column:
-    """A short description of why a transaction event was rejected."""
+def rejection_message(error_type: Column, v: Column, contract: str) -> Column:
+    """A short description of why a message was rejected."""
     text = F.when(error_type == C.UNICODE_ERROR, F.lit("payload is not valid UTF-8")) \
-        .when(v.isNull(), F.lit("payload is not a JSON document")) \
+        .when(v.isNull(), F.lit("payload is not one JSON document")) \
         .when(~C.is_object(v), F.lit("payload is not a JSON object")) \
-        .otherwise(F.lit("payload violates the transaction event contract"))
+        .otherwise(F.lit(f"payload violates the {contract} contract"))
     return F.substring(text, 1, MAX_ERROR_MESSAGE)
 
 
-def dead_letters(checked: DataFrame, source_topic: str = TRANSACTION_TOPIC) -> DataFrame:
+def dead_letters(checked: DataFrame, source_topic: str = TRANSACTION_TOPIC, contract: str = "transaction event") -> DataFrame:
     """One dead-letter record per rejected message."""
     bad = checked.where(~F.col("valid"))
     return bad.select(
@@ -61,7 +54,7 @@ def dead_letters(checked: DataFrame, source_topic: str = TRANSACTION_TOPIC) -> D
         .alias("dead_letter_id"),
         F.greatest(F.col("timestamp"), F.current_timestamp()).alias("failed_at"),
         F.lit(source_topic).alias("source_topic"), "error_type",
-        transaction_error_message(F.col("error_type"), F.col("_v")).alias("error_message"),
+        rejection_message(F.col("error_type"), F.col("_v"), contract).alias("error_message"),
         F.coalesce(F.make_valid_utf8(F.col("value").cast("string")), F.lit("")).alias("payload"),
         F.lit(DEAD_LETTER_SCHEMA_VERSION).alias("schema_version"))
 
@@ -173,8 +166,8 @@ def decision_record_rules() -> list[tuple[str, Column]]:
 
 def alert_record_rules() -> list[tuple[str, Column]]:
     meta = F.col("metadata")
-    v = F.try_parse_json(meta)
-    meta_ok = meta.isNull() | (v.isNotNull() & C.is_object(v) & C.no_non_finite(v))
+    v = C.single_value(C.enclosed(meta), meta)
+    meta_ok = meta.isNull() | (v.isNotNull() & C.is_object(v) & C.no_non_finite(meta))
     return [
         ("alert_id", _non_empty(F.col("alert_id"))),
         ("created_at", F.col("created_at").isNotNull()),

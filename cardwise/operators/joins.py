@@ -67,29 +67,3 @@ def identity_coverage(txn: DataFrame, identity: DataFrame | None) -> DataFrame:
 def _one_row_zip(a: DataFrame, b: DataFrame) -> DataFrame:
     """Put two single-row aggregates side by side (equi-join on a constant)."""
     return a.withColumn("_one", F.lit(1)).join(b.withColumn("_one", F.lit(1)), "_one").drop("_one")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows
-    (counted, so the bound is proven at run time); None when it is larger."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else None
-
-
-def skew_safe_semi_join(left: DataFrame, right: DataFrame, keys: list[str], max_broadcast_rows: int = 2_000_000,
-                        salt_buckets: int = 64) -> DataFrame:
-    """Rows of ``left`` whose keys occur in ``right``.
-
-    A few key values may hold a large share of ``left`` (a category such as
-    'missing'). A small ``right`` is broadcast, so no shuffle happens on the
-    skewed side; a large one is de-duplicated, replicated over
-    ``salt_buckets`` salts and joined on (keys, salt) with ``left`` salted at
-    random, which spreads every hot key over that many tasks.
-    """
-    distinct = right.select(*keys).distinct()
-    small = bounded_broadcast(distinct, max_broadcast_rows)
-    if small is not None:
-        return left.join(small, keys, "left_semi")
-    salted_right = distinct.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    salted_left = left.withColumn("_salt", F.floor(F.rand(17) * salt_buckets).cast("int"))
-    return salted_left.join(salted_right, [*keys, "_salt"], "left_semi").drop("_salt")

@@ -56,9 +56,9 @@ def numeric_drift(df: DataFrame, side_col: str = "side", reference: str = "refer
     cols = columns if columns is not None else [c for c in numeric_columns(df) if c != side_col]
     means = side_means(df, side_col, cols)
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
-    r = means.where(F.col(side_col) == reference).select("column_name", F.col("mean").alias("reference_mean"))
-    c = means.where(F.col(side_col) == current).select("column_name", F.col("mean").alias("current_mean"))
-    out = names.join(r, "column_name", "left").join(c, "column_name", "left")
+    both = means.groupBy("column_name").agg(F.max(F.when(F.col(side_col) == reference, F.col("mean"))).alias("reference_mean"),
+                                            F.max(F.when(F.col(side_col) == current, F.col("mean"))).alias("current_mean"))
+    out = names.join(both, "column_name", "left")
     return out.select("column_name", "reference_mean", "current_mean",
                       (F.col("current_mean") - F.col("reference_mean")).alias("mean_difference"), "_pos")
 
@@ -69,7 +69,7 @@ def categorical_drift(df: DataFrame, side_col: str = "side", reference: str = "r
     distance 0.5 * sum |share_R - share_C| (null counts as '<missing>').
 
     Values are unpivoted once into (side, column, category) and counted with
-    map-side combining; the two sides are aligned by a full outer join on
+    map-side combining; the two sides are aligned by grouping on
     (column, category) with absent shares as 0.
     """
     cols = columns if columns is not None else [c for c in non_numeric_columns(df) if c != side_col]
@@ -82,9 +82,8 @@ def categorical_drift(df: DataFrame, side_col: str = "side", reference: str = "r
     counts = long.groupBy(side_col, "column_name", "category").agg(F.count(F.lit(1)).alias("_c"))
     shares = counts.join(F.broadcast(totals), side_col).select(
         side_col, "column_name", "category", (F.col("_c") / F.col("_rows")).alias("share"))
-    r = shares.where(F.col(side_col) == reference).select("column_name", "category", F.col("share").alias("r"))
-    c = shares.where(F.col(side_col) == current).select("column_name", "category", F.col("share").alias("c"))
-    both = r.join(c, ["column_name", "category"], "full_outer")
+    both = shares.groupBy("column_name", "category").agg(F.max(F.when(F.col(side_col) == reference, F.col("share"))).alias("r"),
+                                                         F.max(F.when(F.col(side_col) == current, F.col("share"))).alias("c"))
     per_col = both.groupBy("column_name").agg(
         F.sort_array(F.collect_list("category")).alias("categories"),
         (F.lit(0.5) * F.sum(F.abs(F.coalesce("r", F.lit(0.0)) - F.coalesce("c", F.lit(0.0))))).alias("total_variation_distance"))
@@ -103,8 +102,10 @@ def decision_rates(latest: DataFrame) -> DataFrame:
 
 def review_rate_alert(latest: DataFrame, reference_review_rate: float = 0.10, threshold_multiplier: float = 2.0) -> DataFrame:
     """A warning alert row when the review share of ``latest`` reaches
-    reference x multiplier; no row when there are no rows or the reference is 0."""
-    agg = latest.agg(F.count(F.lit(1)).alias("_n"),
+    reference x multiplier; no row when there are no rows or the reference is 0.
+    The id tells incidents with equal rates apart by the newest row they rest on."""
+    as_of = F.max("scored_at") if "scored_at" in latest.columns else F.lit(None)
+    agg = latest.agg(F.count(F.lit(1)).alias("_n"), as_of.cast("string").alias("_as_of"),
                      F.sum(F.when(F.col("decision") == "review", 1).otherwise(0)).alias("_r"))
     rate = F.coalesce(F.col("_r") / F.col("_n"), F.lit(0.0))
     ref = float(reference_review_rate)
@@ -112,9 +113,9 @@ def review_rate_alert(latest: DataFrame, reference_review_rate: float = 0.10, th
     message = F.format_string("Review rate increased from %.3f to %.3f", F.lit(ref), rate)
     out = agg.where(fire).select(
         F.lit("warning").alias("severity"), F.lit("decision_rate_shift").alias("alert_type"), message.alias("message"),
-        F.lit(ref).alias("reference_review_rate"), rate.alias("current_review_rate"))
-    alert_id = F.sha2(F.concat_ws("|", F.lit("decision_rate_shift"), F.col("message")), 256)
-    return out.select(alert_id.alias("alert_id"), F.current_timestamp().alias("created_at"), "*")
+        F.lit(ref).alias("reference_review_rate"), rate.alias("current_review_rate"), "_as_of")
+    alert_id = F.sha2(F.concat_ws("|", F.lit("decision_rate_shift"), F.col("message"), F.col("_as_of")), 256)
+    return out.select(alert_id.alias("alert_id"), F.current_timestamp().alias("created_at"), "*").drop("_as_of")
 
 
 def round_half_up(x: Column) -> Column:
@@ -140,9 +141,11 @@ def kpi_strip(rows: DataFrame) -> DataFrame:
 
 def request_rate(requests: DataFrame, ts: str = "scored_at", window: str = "5 minutes", slide: str = "15 seconds",
                  seconds: float = 300.0) -> DataFrame:
-    """Requests per second over trailing windows sliding on epoch-aligned steps."""
-    w = F.window(F.col(ts), window, slide)
-    return requests.groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("requests")).select(
+    """Requests per second over trailing windows sliding on epoch-aligned steps.
+    Requests are counted per step first; only those counts spread over the windows."""
+    steps = requests.groupBy(F.window(F.col(ts), slide).alias("s")).agg(F.count(F.lit(1)).alias("c"))
+    return steps.select(F.col("s.start").alias("at"), "c").groupBy(F.window("at", window, slide).alias("w")).agg(
+        F.sum("c").alias("requests")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests",
         (F.col("requests") / F.lit(seconds)).alias("rate"))
 
@@ -167,7 +170,3 @@ def latency_histogram_p95(requests: DataFrame, ts: str = "scored_at", latency: s
         value = lower + (F.lit(float(bounds[i])) - lower) * (rank - below) / in_bucket
         expr = F.when(F.col(f"_le{i}") >= rank, value).otherwise(expr)
     return per.select(F.col("w.start").alias("window_start"), "requests", expr.alias("p95_ms"))
-
-
-def stable_id(*cols: Column) -> Column:
-    return F.sha2(F.concat_ws("\u0001", *[c.cast("string") for c in cols]), 256)

@@ -103,11 +103,6 @@ def missingness(j: DataFrame) -> DataFrame:
     return out.withColumn("ordinal", F.row_number().over(w).cast("int")).drop("_pos")
 
 
-def missing_rates(df: DataFrame) -> DataFrame:
-    """Per column (in column order): share of null-or-NaN values."""
-    return missingness(df).select("column_name", "missing_rate")
-
-
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
@@ -177,6 +172,8 @@ def quality_report(txn: DataFrame, identity: DataFrame | None) -> DataFrame:
         bad = txn.agg(F.count(F.when(F.col(LABEL).isNotNull() & ~F.col(LABEL).isin(0, 1), 1)).alias("n"))
         parts.append(bad.select(F.lit("label_domain").alias("check"), (F.col("n") == 0).alias("passed"),
                                 F.col("n").cast("long").alias("failing_count"), F.lit(None).cast("string").alias("detail")))
+    else:
+        parts.append(spark.createDataFrame([("label_domain", False, 0, f"no column {LABEL}")], schema))
     if KEY in txn.columns:
         parts.append(_dup_row(txn, "transaction_key_unique"))
     if identity is not None and KEY in identity.columns:

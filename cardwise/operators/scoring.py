@@ -1,15 +1,15 @@
 """Scoring with a fixed model, calibration curve and decision policy.
 
-Model terms, calibration knots and policies are small versioned artifacts
-(tens to hundreds of rows). They are read once, size-checked, and compiled
-into plain column expressions, so scoring runs inside whole-stage code
-generation with no join and no Python on the executors. The same
+Model terms, calibration knots and policies are versioned artifacts that don't
+grow with the data. They are read once and become constants in plain column
+expressions, so scoring needs no join and no Python on the executors. The same
 expressions serve batch tables and flattened stream events, which keeps the
 two paths bit-identical.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,19 +18,15 @@ from pyspark.sql import functions as F
 from cardwise.functions.features import CATEGORICAL, NUMERIC_FEATURES
 
 LABELS = ("legit", "fraud")
-MAX_ARTIFACT_ROWS = 50_000
 
 
-def _collect_small(df: DataFrame, what: str, limit: int = MAX_ARTIFACT_ROWS) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is not a small artifact")
-    return rows
+def constant(value: list | dict, kind: str) -> Column:
+    """A list or map of any length as one constant, not as an expression per entry."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
 def load_model_terms(terms: DataFrame, model_version: str) -> list:
-    rows = _collect_small(terms.where(F.col("model_version") == model_version).dropDuplicates(
-        ["model_version", "feature", "level"]), "model_terms")
+    rows = terms.where(F.col("model_version") == model_version).dropDuplicates(["model_version", "feature", "level"]).collect()
     if not rows:
         raise ValueError(f"no model terms for version {model_version!r}")
     return rows
@@ -66,14 +62,14 @@ def logistic_probability(terms: list, features: dict[str, Column] | None = None)
                   if r["feature"] == name and r["level"] is not None and r["weight"] is not None]
         if not levels:
             continue
-        weights = F.create_map(*[item for lv, w in levels for item in (F.lit(lv), F.lit(w))])
+        weights = constant(dict(levels), "map<string, double>")
         logit = logit + F.coalesce(F.try_element_at(weights, feat(name)), F.lit(0.0))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
 
 
 def load_knots(knots: DataFrame, model_version: str) -> list[tuple[float, float]]:
-    rows = _collect_small(knots.where(F.col("model_version") == model_version).select("raw_score", "calibrated_score")
-                          .dropDuplicates(["raw_score"]), "calibration_knots")
+    rows = (knots.where(F.col("model_version") == model_version).select("raw_score", "calibrated_score")
+            .dropDuplicates(["raw_score"]).collect())
     pts = sorted((float(r["raw_score"]), float(r["calibrated_score"])) for r in rows)
     if not pts:
         raise ValueError(f"no calibration knots for version {model_version!r}")
@@ -81,16 +77,24 @@ def load_knots(knots: DataFrame, model_version: str) -> list[tuple[float, float]
 
 
 def piecewise_linear(p: Column, knots: Sequence[tuple[float, float]]) -> Column:
-    """Linear interpolation through the knots, clipped to the end values."""
-    xs = [k[0] for k in knots]
-    ys = [k[1] for k in knots]
-    expr = F.when(p.isNull(), F.lit(None).cast("double")).when(F.isnan(p), p)
-    expr = expr.when(p <= F.lit(xs[0]), F.lit(ys[0])).when(p >= F.lit(xs[-1]), F.lit(ys[-1]))
-    for i in range(len(xs) - 1):
-        slope_num, slope_den = ys[i + 1] - ys[i], xs[i + 1] - xs[i]
-        expr = expr.when(p < F.lit(xs[i + 1]),
-                         F.lit(ys[i]) + (p - F.lit(xs[i])) * F.lit(slope_num) / F.lit(slope_den))
-    return expr.otherwise(F.lit(ys[-1]))
+    """Linear interpolation through the knots, clipped to the end values.
+
+    The segment is found by bisection over the constant knots, so the cost per
+    row grows with the logarithm of their number.
+    """
+    xs, ys = [float(k[0]) for k in knots], [float(k[1]) for k in knots]
+    inner = (F.when(p.isNull(), F.lit(None).cast("double")).when(F.isnan(p), p)
+             .when(p <= F.lit(xs[0]), F.lit(ys[0])).when(p >= F.lit(xs[-1]), F.lit(ys[-1])))
+    if len(xs) == 1:
+        return inner
+    segments = constant([{"x": x, "y": y, "rise": y2 - y, "run": x2 - x} for x, x2, y, y2 in zip(xs, xs[1:], ys, ys[1:], strict=False)],
+                        "array<struct<x: double, y: double, rise: double, run: double>>")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range((len(xs) - 1).bit_length()))))
+    # The last segment that starts at or below p; positions count from 1.
+    at = F.aggregate(steps, F.lit(0), lambda i, step: F.when(
+        (i + step <= len(xs) - 1) & (F.try_element_at(segments, i + step)["x"] <= p), i + step).otherwise(i))
+    found = F.transform(F.array(at), lambda i: F.element_at(segments, i))
+    return inner.otherwise(F.element_at(F.transform(found, lambda s: s["y"] + (p - s["x"]) * s["rise"] / s["run"]), 1))
 
 
 def conformal_set(p: Column, threshold: Column | float) -> Column:
@@ -130,7 +134,7 @@ def policy_decision(p: Column, pred_set: Column, approve: Column | float, block:
 
 def load_policies(policies: DataFrame, versions: Sequence[str] | None = None) -> list:
     df = policies if versions is None else policies.where(F.col("version").isin(list(versions)))
-    rows = _collect_small(df, "decision_policies")
+    rows = df.collect()
     for r in rows:
         if not r["approve_threshold"] < r["block_threshold"]:
             raise ValueError(f"policy {r['version']}: approve threshold must be below block threshold")

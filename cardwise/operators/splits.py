@@ -8,6 +8,9 @@ no count travels through the driver.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,11 +64,43 @@ def time_ordered_split(df: DataFrame, train_fraction: float = 0.60, calibration_
                                                calibration_fraction, validation_fraction))
 
 
-def with_split(df: DataFrame, train_fraction: float = 0.60, calibration_fraction: float = 0.15,
-               validation_fraction: float = 0.15) -> DataFrame:
-    """All columns of ``df`` plus ``split`` (joined back on TransactionID)."""
-    labels = time_ordered_split(df, train_fraction, calibration_fraction, validation_fraction)
-    return df.join(labels.select("TransactionID", "split"), "TransactionID")
+def cut_positions(n: int, train_fraction: float = 0.60, calibration_fraction: float = 0.15,
+                  validation_fraction: float = 0.15) -> tuple[int, int, int]:
+    """The three cut positions for ``n`` rows, formed like ``split_cuts``."""
+    a = max(1, math.floor(n * train_fraction))
+    b = max(a + 1, math.floor(n * (train_fraction + calibration_fraction)))
+    return a, b, min(max(b + 1, math.floor(n * (train_fraction + calibration_fraction + validation_fraction))), n - 1)
+
+
+class TimeCuts:
+    """Places in the time order of a table, each known by the key of its row.
+
+    Only the two key columns are ranked, and only the keys at the wanted
+    positions come back. Any table with these columns can then tell which of
+    its rows lie before a place, without a join.
+    """
+
+    def __init__(self, keys: DataFrame, positions: Callable[[int], Sequence[int]] = cut_positions):
+        ranked = time_positions(keys)
+        self.n = (ranked.select("n").first() or [0])[0]
+        self.positions = list(positions(self.n)) if self.n else []
+        at = {r.position: (r.TransactionDT, r.TransactionID) for r in ranked.where(F.col("position").isin(self.positions)).collect()}
+        self.keys = [at.get(p) for p in self.positions]
+        self.types = {f.name: f.dataType for f in keys.schema.fields}
+
+    def before(self, k: int) -> Column:
+        """Whether a row lies before cut ``k``; all do when the cut is behind the last row, none when it is before the first."""
+        if not self.positions:
+            return F.lit(False)
+        if self.keys[k] is None:
+            return F.lit(self.positions[k] > 0)
+        here = F.struct(*(F.col(c).cast(self.types[c]).alias(c) for c in TIME_ORDER))
+        return here < F.struct(*(F.lit(v).cast(self.types[c]).alias(c) for c, v in zip(TIME_ORDER, self.keys[k], strict=True)))
+
+    def split(self) -> Column:
+        """Split name of a row; the first three cuts are those of the splits."""
+        return (F.when(self.before(0), "train").when(self.before(1), "calibration")
+                .when(self.before(2), "validation").otherwise("replay"))
 
 
 def quantile_bin(position: Column, n: Column, q: int) -> Column:

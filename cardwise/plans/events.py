@@ -32,7 +32,7 @@ def dead_letter_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     dead = events.dead_letters(events.validate_transaction_messages(msgs))
     topic = Topic(output_dir or scratch_path(spark, "dead-letter-events"))
     topic.publish(dead.select(F.col("dead_letter_id").alias("key"), F.to_json(F.struct(*dead.columns)).alias("value")), 0)
-    published = spark.read.parquet(topic.path).select(F.from_json("value", dead.schema).alias("d")).select("d.*")
+    published = topic.read(spark).select(F.from_json("value", dead.schema).alias("d")).select("d.*")
     return published
 
 

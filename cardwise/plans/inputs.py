@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.operators.joins import join_identity
+from cardwise.operators.splits import TimeCuts
 from cardwise.operators.store import latest_by_key
 from cardwise.session import configure
 from cardwise.sources.tables import read_table
@@ -27,6 +28,11 @@ def joined(spark: SparkSession, data_dir: str, check_unique: bool = True) -> Dat
     return join_identity(txn, identity, check_unique=check_unique)
 
 
+def time_cuts(spark: SparkSession, data_dir: str, **options) -> TimeCuts:
+    """The cuts between the time splits of card_txn."""
+    return TimeCuts(transactions(spark, data_dir).select("TransactionID", "TransactionDT"), **options)
+
+
 def prediction_store(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The prediction store: per event_id the decision_log row with the
     greatest (batch_id, scored_at). ``columns`` narrows the row to what the

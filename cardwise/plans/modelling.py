@@ -11,30 +11,27 @@ from pyspark.sql import functions as F
 from cardwise.functions.features import RAW_FEATURES, feature_columns
 from cardwise.operators import metrics, models, splits
 from cardwise.operators.models import FittedModel
+from cardwise.operators.rank import ordered_positions
 from cardwise.operators.scoring import conformal_set
-from cardwise.plans.inputs import joined, labelled_scores
+from cardwise.operators.splits import TimeCuts
+from cardwise.plans.inputs import joined, labelled_scores, time_cuts
 from cardwise.session import scratch_path
 from cardwise.sources.sinks import write_report_json
 
 MODEL_VERSION = "risk-lr-local"
 
 
-def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """16 features + label + split + time position of every joined row."""
-    j = joined(spark, data_dir)
-    labels = splits.time_ordered_split(j).select("TransactionID", "position", "n", "split")
-    rows = j.join(labels, "TransactionID")
-    return rows.select("split", "position", "n", "isFraud", *feature_columns(rows, ["TransactionID"]),
+def split_features(spark: SparkSession, data_dir: str, cuts: TimeCuts | None = None) -> DataFrame:
+    """16 features + label + split of every joined row, with its raw features."""
+    cuts = cuts or time_cuts(spark, data_dir)
+    rows = joined(spark, data_dir).withColumn("split", cuts.split())
+    return rows.select("split", "isFraud", *feature_columns(rows, ["TransactionID"]),
                        *[F.col(c).alias(f"raw_{c}") for c in RAW_FEATURES if c in rows.columns])
 
 
-def _fit_rows(frame: DataFrame, max_train_rows: int | None) -> DataFrame:
-    train = frame.where(F.col("split") == "train")
-    if max_train_rows:
-        # newest rows of the train split: positions a - max_train_rows .. a - 1
-        a = splits.split_cuts(F.col("n"))[0]
-        train = train.where(F.col("position") >= a - F.lit(int(max_train_rows)))
-    return train
+def _newest(max_rows: int | None):
+    """Cut positions of the splits, and before the newest ``max_rows`` train rows."""
+    return lambda n: (*splits.cut_positions(n), max(0, splits.cut_positions(n)[0] - max_rows) if max_rows else 0)
 
 
 def train_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,8 +49,9 @@ def train_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
                 max_train_rows: int | None = None) -> DataFrame:
     """Fit on the train split, score the validation split and report ranking
     and probability quality; saves the model bundle and a JSON summary."""
-    frame = split_features(spark, data_dir).persist()
-    train = _fit_rows(frame, max_train_rows)
+    cuts = time_cuts(spark, data_dir, positions=_newest(max_train_rows))
+    frame = split_features(spark, data_dir, cuts).persist()
+    train = frame.where((F.col("split") == "train") & ~cuts.before(3))
     valid = frame.where(F.col("split") == "validation")
     model = models.fit_logistic(train)
     out = output_dir or scratch_path(spark, "train-model")
@@ -74,16 +72,13 @@ def train_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return summary
 
 
-# Candidate grids per model family; the default search compares the two
-# families' default settings.
-GRIDS = {
-    "logistic_regression": {"logistic_regression": [{}]},
-    "boosted_trees": {"boosted_trees": [{"n_trees": 50, "depth": 4, "learning_rate": 0.1},
-                                        {"n_trees": 100, "depth": 4, "learning_rate": 0.05},
-                                        {"n_trees": 100, "depth": 6, "learning_rate": 0.05}]},
-    "default": {"logistic_regression": [{}], "boosted_trees": [{"n_trees": 50, "depth": 4, "learning_rate": 0.1}]},
+# Candidate settings per model family.
+CANDIDATES = {
+    "logistic_regression": [{}],
+    "boosted_trees": [{"n_trees": 50, "depth": 4, "learning_rate": 0.1},
+                      {"n_trees": 100, "depth": 4, "learning_rate": 0.05},
+                      {"n_trees": 100, "depth": 6, "learning_rate": 0.05}],
 }
-CANDIDATES = GRIDS["default"]
 
 
 def _fit(kind: str, params: dict, rows: DataFrame) -> FittedModel:
@@ -100,10 +95,16 @@ def fold_metrics(spark: SparkSession, data_dir: str, candidates: dict | None = N
     from concurrent.futures import ThreadPoolExecutor
 
     candidates = candidates or CANDIDATES
-    frame = split_features(spark, data_dir)
-    train = frame.where(F.col("split") == "train").withColumn("n", splits.split_cuts(F.col("n"))[0])
-    folds = splits.expanding_folds(train.select("TransactionID", "position", "n"), n_splits)
-    rows = train.join(folds, "TransactionID").persist()
+
+    def fold_starts(n: int) -> list[int]:
+        end = splits.cut_positions(n)[0]
+        return [*splits.cut_positions(n), *(end - (n_splits - j) * (end // (n_splits + 1)) for j in range(n_splits)), end]
+
+    cuts = time_cuts(spark, data_dir, positions=fold_starts)
+    roles = F.array(*(F.struct(F.lit(j).alias("fold"), F.when(cuts.before(3 + j), "train").when(cuts.before(4 + j), "test").alias("role"))
+                      for j in range(n_splits)))
+    train = split_features(spark, data_dir, cuts).where(F.col("split") == "train")
+    rows = train.withColumn("f", F.explode(roles)).select("*", "f.fold", "f.role").drop("f").where("role IS NOT NULL").persist()
     tasks = []
     for ordinal, (kind, params) in enumerate((k, p) for k, grid in candidates.items() for p in grid):
         tasks += [(ordinal, kind, params, fold) for fold in range(n_splits)]
@@ -134,27 +135,30 @@ def summarise_folds(per_fold: DataFrame) -> DataFrame:
     return agg.withColumn("is_best", F.row_number().over(w) == 1)
 
 
-def cv_summary(spark: SparkSession, data_dir: str, model_candidate: str = "default") -> DataFrame:
-    """Mean expanding-fold metrics per candidate of a model family's grid
-    (``logistic_regression``, ``boosted_trees`` or ``default`` = both
-    families' default settings) and the best one."""
-    return summarise_folds(fold_metrics(spark, data_dir, GRIDS[model_candidate]))
+def _grid(family: str | None) -> dict:
+    return CANDIDATES if family is None else {family: CANDIDATES[family]}
+
+
+def cv_summary(spark: SparkSession, data_dir: str, family: str | None = None) -> DataFrame:
+    """Mean expanding-fold metrics per candidate of all model families, or of one, and the best candidate."""
+    return summarise_folds(fold_metrics(spark, data_dir, _grid(family)))
 
 
 def tune_model_time_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                       model_candidate: str = "default") -> DataFrame:
+                       family: str | None = None) -> DataFrame:
     """Grid-search candidates on expanding time folds, refit the best on all
     train rows, save it and report its validation metrics."""
-    grid = GRIDS[model_candidate]
-    summary = cv_summary(spark, data_dir, model_candidate).persist()
+    grid = _grid(family)
+    summary = cv_summary(spark, data_dir, family).persist()
     best = summary.where("is_best").collect()[0]
     kind = best["model"]
     params = next(p for p in grid[kind] if str(sorted(p.items())) == best["params"])
-    frame = split_features(spark, data_dir)
+    frame = split_features(spark, data_dir).persist()
     model = _fit(kind, params, frame.where(F.col("split") == "train"))
     m = models.score_metrics(model.predict(frame.where(F.col("split") == "validation")))
     out = output_dir or scratch_path(spark, "tuned-model")
     model.save(spark, os.path.join(out, "model"), {"model_version": MODEL_VERSION, "tuned": True})
+    frame.unpersist()
     report = summary.select("candidate", "model", "params", "mean_pr_auc", "mean_roc_auc", "mean_brier", "is_best",
                             F.when(F.col("is_best"), F.lit(m["roc_auc"])).alias("refit_validation_roc_auc"),
                             F.when(F.col("is_best"), F.lit(m["average_precision"])).alias("refit_validation_pr_auc"),
@@ -176,21 +180,28 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | No
                                  "validation_pr_auc double, validation_brier double")
 
 
-def _raw_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FittedModel]:
-    # The fit reads the train rows several times; keep the feature frame
-    # (lost blocks are recomputed from the inputs).
-    frame = split_features(spark, data_dir).persist()
-    model = models.fit_logistic(frame.where(F.col("split") == "train"))
-    return model.predict(frame.where(F.col("split").isin("calibration", "validation"))), model
+def raw_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> tuple[DataFrame, FittedModel]:
+    """Scores of the calibration and validation splits (``split, p, y``) by a
+    saved model, or by one fitted now; and the model. The scores are stored."""
+    frame = split_features(spark, data_dir)
+    if model_path:
+        model = FittedModel.load(spark, model_path)
+    else:
+        frame = frame.persist()
+        model = models.fit_logistic(frame.where(F.col("split") == "train"))
+    path = scratch_path(spark, "raw-scores")
+    scored = model.predict(frame.where(F.col("split").isin("calibration", "validation")))
+    scored.select("split", "p", F.col("isFraud").alias("y")).write.parquet(path)
+    frame.unpersist()
+    return spark.read.parquet(path), model
 
 
-def calibrate_model(spark: SparkSession, data_dir: str, method: str = "isotonic", output_dir: str | None = None) -> DataFrame:
+def calibrate_model(spark: SparkSession, data_dir: str, method: str = "isotonic", output_dir: str | None = None,
+                    model_path: str | None = None) -> DataFrame:
     """Fit isotonic or Platt calibration of the trained model's calibration-
     split scores; compare Brier and ECE on the validation split."""
-    scored, _ = _raw_scores(spark, data_dir)
-    scored = scored.persist()
-    cal = scored.where(F.col("split") == "calibration").select("p", F.col("isFraud").alias("y"))
-    val = scored.where(F.col("split") == "validation").select("p", F.col("isFraud").alias("y"))
+    scored, _ = raw_scores(spark, data_dir, model_path)
+    cal, val = (scored.where(F.col("split") == s).select("p", "y") for s in ("calibration", "validation"))
     if method == "isotonic":
         _, iso = models.isotonic_fit(cal)
         applied = iso.transform(val.withColumnRenamed("p", "raw_score")).withColumnRenamed("raw_score", "p").withColumnRenamed(
@@ -209,19 +220,17 @@ def calibrate_model(spark: SparkSession, data_dir: str, method: str = "isotonic"
            .drop("_k").select(F.lit(method).alias("method"), "*"))
     path = os.path.join(output_dir or scratch_path(spark, "calibration-model"), "calibration_summary")
     write_report_json(out, path)
-    res = spark.read.schema(out.schema).json(path)
-    scored.unpersist()
-    return res
+    return spark.read.schema(out.schema).json(path)
 
 
-def conformal_summary(spark: SparkSession, data_dir: str, alpha: float = 0.1, output_dir: str | None = None) -> DataFrame:
+def conformal_summary(spark: SparkSession, data_dir: str, alpha: float = 0.1, output_dir: str | None = None,
+                      model_path: str | None = None) -> DataFrame:
     """Fit the conformal threshold on calibration-split scores of the trained
     model; report coverage and set sizes on the validation split."""
-    scored, _ = _raw_scores(spark, data_dir)
-    scored = scored.persist()
-    cal = scored.where(F.col("split") == "calibration").select("p", F.col("isFraud").alias("y"))
+    scored, _ = raw_scores(spark, data_dir, model_path)
+    cal = scored.where(F.col("split") == "calibration").select("p", "y")
     fit = models.conformal_threshold(cal, alpha=alpha).collect()[0]
-    val = scored.where(F.col("split") == "validation").select("p", F.col("isFraud").alias("y"))
+    val = scored.where(F.col("split") == "validation").select("p", "y")
     sets = val.withColumn("s", conformal_set(F.col("p"), float(fit["threshold"])))
     label = F.when(F.col("y") == 1, "fraud").otherwise("legit")
     out = sets.agg(F.count(F.lit(1)).alias("validation_rows"),
@@ -233,9 +242,7 @@ def conformal_summary(spark: SparkSession, data_dir: str, alpha: float = 0.1, ou
         F.coalesce("coverage", F.lit(0.0)).alias("coverage"), "mean_set_size", "both_label_rate")
     path = os.path.join(output_dir or scratch_path(spark, "conformal"), "conformal_summary")
     write_report_json(out, path)
-    res = spark.read.schema(out.schema).json(path)
-    scored.unpersist()
-    return res
+    return spark.read.schema(out.schema).json(path)
 
 
 def conformal_threshold(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFrame:
@@ -260,17 +267,22 @@ def platt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.platt_fit(s)
 
 
-def global_attribution(spark: SparkSession, data_dir: str, max_background_rows: int = 100, max_explain_rows: int = 100,
-                       top_k: int = 20, samples_per_row: int = 64) -> DataFrame:
-    """Rank raw features by mean |Shapley value| of the trained model's fraud
-    probability over the first validation rows against the first validation
-    rows as background (sampled permutations)."""
-    frame = split_features(spark, data_dir).persist()
-    model = models.fit_logistic(frame.where(F.col("split") == "train"))
-    b = splits.split_cuts(F.col("n"))[1]
-    valid = frame.where(F.col("split") == "validation").withColumn("row_id", F.col("position") - b)
-    raw = valid.select("row_id", *[F.col(f"raw_{c}").alias(c) for c in RAW_FEATURES])
-    background = raw.where(F.col("row_id") < max_background_rows)
-    explain = raw.where(F.col("row_id") < max_explain_rows)
-    phi = models.sampled_shapley(model, explain, background, samples_per_row)
-    return models.global_importance(phi, top_k)
+def global_attribution(spark: SparkSession, data_dir: str, top_k: int = 20, samples_per_row: int = 16,
+                       model_path: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Rank raw features by mean |Shapley value| of the model's fraud
+    probability over all validation rows, each against rows drawn from all of
+    them (sampled permutations); saves the ranking as JSON."""
+    frame = split_features(spark, data_dir)
+    if model_path:
+        model = FittedModel.load(spark, model_path)
+    else:
+        frame = frame.persist()
+        model = models.fit_logistic(frame.where(F.col("split") == "train"))
+    valid = frame.where(F.col("split") == "validation")
+    raw = ordered_positions(valid.select("TransactionID", *[F.col(f"raw_{c}").alias(c) for c in RAW_FEATURES]),
+                            splits.TIME_ORDER, position_col="row_id")
+    ranked = models.global_importance(models.sampled_shapley(model, raw, raw, samples_per_row), top_k)
+    path = os.path.join(output_dir or scratch_path(spark, "attribution"), "attribution_summary")
+    write_report_json(ranked, path)
+    frame.unpersist()
+    return spark.read.schema(ranked.schema).json(path)

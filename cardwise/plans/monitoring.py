@@ -8,9 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.operators import monitoring, splits
+from cardwise.operators import monitoring
 from cardwise.operators.store import latest_by_key, newest
-from cardwise.plans.inputs import joined, labelled_scores, prediction_store, tables
+from cardwise.plans.inputs import joined, labelled_scores, prediction_store, tables, time_cuts
 from cardwise.session import scratch_path
 from cardwise.sources.sinks import write_report_json
 
@@ -106,10 +106,9 @@ def latency_histogram_p95(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reference_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    j = joined(spark, data_dir)
-    labels = splits.time_ordered_split(j).where(F.col("split").isin("validation", "replay")).select(
-        "TransactionID", F.when(F.col("split") == "validation", "reference").otherwise("current").alias("_side"))
-    return j.join(labels, "TransactionID")
+    cuts = time_cuts(spark, data_dir)
+    side = F.when(cuts.split() == "validation", "reference").otherwise("current")
+    return joined(spark, data_dir).where(cuts.split().isin("validation", "replay")).withColumn("_side", side)
 
 
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +127,7 @@ def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drift report rows (section, column_name, metric, value), also as JSON."""
-    both = _reference_current(spark, data_dir)
+    both = _reference_current(spark, data_dir).persist()  # four sections read it
     cols = [c for c in both.columns if c != "_side"]
     num = [c for c in monitoring.numeric_columns(both) if c != "_side"]
     text = [c for c in monitoring.non_numeric_columns(both) if c != "_side"]
@@ -151,4 +150,5 @@ def monitoring_report(spark: SparkSession, data_dir: str, output_dir: str | None
     report = rows.unionByName(miss).unionByName(nd_rows).unionByName(cd)
     path = os.path.join(output_dir or scratch_path(spark, "monitoring"), "monitoring_report")
     write_report_json(report, path)
+    both.unpersist()
     return spark.read.schema(report.schema).json(path)

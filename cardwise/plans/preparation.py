@@ -95,8 +95,9 @@ def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None =
     if checks:
         raise ValueError("input checks failed: " + "; ".join(f"{r['check']} ({r['failing_count']})" for r in checks))
     j = joins.join_identity(txn, identity, check_unique=False)
-    labels = splits.time_ordered_split(j, train_fraction, calibration_fraction, validation_fraction)
-    out_rows = j.join(labels.select("TransactionID", "split"), "TransactionID")
+    cuts = splits.TimeCuts(txn.select("TransactionID", "TransactionDT"), lambda n: splits.cut_positions(
+        n, train_fraction, calibration_fraction, validation_fraction))
+    out_rows = j.withColumn("split", cuts.split())
     output_dir = output_dir or scratch_path(spark, "prepared")
     write_partitioned(out_rows, os.path.join(output_dir, "splits"), "split")
 

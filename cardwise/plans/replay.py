@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.functions.common import missing_to_null
-from cardwise.operators import splits
 from cardwise.operators.rank import ordered_positions
-from cardwise.plans.inputs import joined
+from cardwise.plans.inputs import joined, time_cuts
 from cardwise.session import scratch_path
 from cardwise.streaming.io import Topic
 
@@ -40,9 +39,7 @@ def replay_events(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Event and delayed label messages of the replay split in time order
     with planned send offsets; both topics are published keyed by
     transaction id."""
-    j = joined(spark, data_dir)
-    labels = splits.time_ordered_split(j).where(F.col("split") == "replay").select("TransactionID")
-    replay = j.join(labels, "TransactionID")
+    replay = joined(spark, data_dir).where(time_cuts(spark, data_dir).split() == "replay")
     sched = replay_schedule(replay.select("TransactionID", "TransactionDT", "TransactionAmt", "ProductCD", "card1", "addr1",
                                           "P_emaildomain", "DeviceType", "id_31", "isFraud"),
                             speed_multiplier, label_delay_seconds)

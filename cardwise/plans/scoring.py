@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.functions.features import CATEGORICAL, NUMERIC_FEATURES, feature_columns, reason_codes as reason_expr
-from cardwise.operators import scoring, splits
-from cardwise.operators.joins import skew_safe_semi_join
+from cardwise.operators import scoring
 from cardwise.operators.rank import grouped_exact_quantiles
-from cardwise.plans.inputs import joined, tables
+from cardwise.plans.inputs import joined, tables, time_cuts
 from cardwise.session import scratch_path
 from cardwise.sources.sinks import write_partitioned
 
@@ -102,9 +101,7 @@ def score_replay_split(spark: SparkSession, data_dir: str, model_version: str =
                        policy_version: str = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
     """Score the replay split as the stream would and write the decisions
     partitioned by decision."""
-    j = joined(spark, data_dir)
-    labels = splits.time_ordered_split(j).where(F.col("split") == "replay").select("TransactionID")
-    replay = j.join(labels, "TransactionID")
+    replay = joined(spark, data_dir).where(time_cuts(spark, data_dir).split() == "replay")
     pol = _policy(spark, data_dir, policy_version)
     terms = scoring.load_model_terms(tables(spark, data_dir, "model_terms")[0], model_version)
     knots = scoring.load_knots(tables(spark, data_dir, "calibration_knots")[0], model_version)
@@ -127,9 +124,7 @@ def score_replay_split(spark: SparkSession, data_dir: str, model_version: str =
 
 
 def _train_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    j = joined(spark, data_dir)
-    labels = splits.time_ordered_split(j).where(F.col("split") == "train").select("TransactionID")
-    train = j.join(labels, "TransactionID")
+    train = joined(spark, data_dir).where(time_cuts(spark, data_dir).split() == "train")
     return train.select(*feature_columns(train, ["TransactionID"]))
 
 
@@ -170,23 +165,15 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return scale_of(feats, medians_of(feats))
 
 
-def _categorical_long(feats: DataFrame) -> DataFrame:
-    return feats.select("TransactionID", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).alias("category")) for c in CATEGORICAL
-    ])).alias("e")).select("TransactionID", "e.feature", "e.category")
-
-
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator rows (TransactionID, feature, category, 1) for the categories
     seen in the train split; unseen values produce no row."""
-    j = joined(spark, data_dir)
-    labels = splits.time_ordered_split(j).select("TransactionID", "split")
-    feats = j.join(labels, "TransactionID")
+    feats = joined(spark, data_dir).withColumn("split", time_cuts(spark, data_dir).split())
     feats = feats.select("split", *feature_columns(feats, ["TransactionID"]))
     long = feats.select("split", "TransactionID", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("category")) for c in CATEGORICAL
     ])).alias("e")).select("split", "TransactionID", "e.feature", "e.category")
-    seen = long.where(F.col("split") == "train").select("feature", "category")
-    # A category such as 'missing' can hold most rows: keep the skewed side unshuffled.
-    return skew_safe_semi_join(long, seen, ["feature", "category"]).select(
+    seen = long.where(F.col("split") == "train").select("feature", "category").distinct()
+    # A category such as 'missing' can hold most rows; adaptive execution splits it in the join.
+    return long.join(seen, ["feature", "category"], "left_semi").select(
         "TransactionID", "feature", "category", F.lit(1).alias("indicator"))

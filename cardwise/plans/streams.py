@@ -47,11 +47,11 @@ def scoring_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumed.store_view(spark).select(*STREAM_COLUMNS[:-2])
 
 
-def bounded_consume(spark: SparkSession, data_dir: str, max_messages: int = 1000) -> DataFrame:
-    """Run the scoring stream until ``max_messages`` valid events are stored
-    or the topic has nothing more, then stop; returns the store."""
-    job = scoring_stream_job(spark, data_dir, stop_after_valid=max_messages, max_files_per_trigger=1)
-    job.run(spark)
+def bounded_consume(spark: SparkSession, data_dir: str, max_messages: int = 1000, root: str | None = None) -> DataFrame:
+    """Store ``max_messages`` valid events, or all if the topic has fewer, then
+    stop; returns the store. Another run with the same ``root`` goes on from there."""
+    job = scoring_stream_job(spark, data_dir, root)
+    job.run_bounded(spark, max_messages)
     return job.store_view(spark).select(*STREAM_COLUMNS)
 
 

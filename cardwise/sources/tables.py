@@ -1,8 +1,9 @@
 """Explicit schemas and readers for the input tables.
 
-Every table is read as ``<data_dir>/<name>.parquet``; tables with a known
-layout are read with an explicit schema so a changed file fails loudly
-instead of silently changing types.
+Every table is read as ``<data_dir>/<name>.parquet``. Tables with a known
+layout are read with an explicit schema so a changed file fails loudly instead
+of silently changing types. The raw transaction and identity tables keep every
+column that their files have; only declared columns get a declared type.
 """
 
 from __future__ import annotations
@@ -139,12 +140,19 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, explicit_schema: bool = True) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` (explicit schema when known)."""
-    reader = spark.read
-    if explicit_schema and name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+# Tables whose files may have more columns, or fewer, than declared here.
+OPEN_TABLES = ("card_txn", "card_identity")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``data_dir``."""
+    path, declared = table_path(data_dir, name), SCHEMAS.get(name)
+    if declared is None:
+        return spark.read.parquet(path)
+    if name in OPEN_TABLES:
+        types = {f.name: f.dataType for f in declared}
+        declared = T.StructType([T.StructField(f.name, types.get(f.name, f.dataType)) for f in spark.read.parquet(path).schema])
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_raw_csv(spark: SparkSession, transactions_path: str, identity_path: str,
@@ -154,7 +162,8 @@ def read_raw_csv(spark: SparkSession, transactions_path: str, identity_path: str
 
     Both files must exist; the error names every missing one. The usual
     missing-value spellings of CSV exports (empty, NA, N/A, NaN, null, None)
-    become NULL for text columns as well as for numbers.
+    become NULL for text columns as well as for numbers. Columns that a file
+    lacks stay out, so the input checks can name them.
     """
     from pyspark.sql import functions as F
 
@@ -172,11 +181,14 @@ def read_raw_csv(spark: SparkSession, transactions_path: str, identity_path: str
         for name in [f.name for f in schema.fields] + [c for c in raw.columns if c not in typed]:
             dtype = typed.get(name, T.StringType())
             if name not in present:
-                cols.append(F.lit(None).cast(dtype).alias(name))
                 continue
             c = F.col(name)
             c = F.when(c.isin(na_tokens), F.lit(None)).otherwise(c)
-            cols.append((c if isinstance(dtype, T.StringType) else c.try_cast(dtype)).alias(name))
+            if not isinstance(dtype, T.StringType):
+                # Exports write whole numbers as 86400.0 as well; text that is no number is an error.
+                c = (c.cast("double").cast(dtype) if isinstance(dtype, T.IntegerType)
+                     else F.coalesce(c.try_cast(dtype), c.cast("double").cast(dtype)))
+            cols.append(c.alias(name))
         return raw.select(*cols)
 
     return read(transactions_path, transactions_schema), read(identity_path, identity_schema)

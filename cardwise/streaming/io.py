@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwise.operators.store import latest_by_key
-from cardwise.sources.tables import MESSAGE_SCHEMA, table_path
+from cardwise.sources.tables import MESSAGE_SCHEMA
 
+# Input of one micro-batch unless the caller says otherwise.
+DEFAULT_BATCH_BYTES = 4 << 30
+DEFAULT_BATCH_OFFSETS = 5_000_000
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -33,6 +36,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
             pass
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def _file_source_path(spark: SparkSession, path: str) -> str:
     """A folder is streamed as is; a single record file through a glob on it."""
     jvm = spark.sparkContext._jvm
@@ -49,48 +57,61 @@ def topic_stream(spark: SparkSession, source: str | dict, schema: T.StructType =
 
     ``source`` is a path (folder or file of records with the Kafka layout) or
     a dict of Kafka options (``kafka.bootstrap.servers``, ``subscribe``...).
-    Micro-batches are bounded by files (folders) or offsets (Kafka).
+    Micro-batches are bounded by files or bytes (folders) or offsets (Kafka),
+    so a long backlog is worked off in steps.
     """
     if isinstance(source, dict):
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
-        if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+        reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger or DEFAULT_BATCH_OFFSETS))
         for k, v in source.items():
             reader = reader.option(k, v)
         return reader.load().select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", DEFAULT_BATCH_BYTES)
     return reader.parquet(_file_source_path(spark, source))
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    return topic_stream(spark, table_path(data_dir, name), schema, max_files_per_trigger)
+def topic_records(spark: SparkSession, source: str | dict, schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
+    """All records that a topic holds now, as a batch table."""
+    if isinstance(source, dict):
+        reader = spark.read.format("kafka")
+        for k, v in source.items():
+            reader = reader.option(k, v)
+        return reader.load().select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spark.read.schema(schema).parquet(source)
 
 
 class BatchLog:
-    """Rows written per micro-batch into ``<path>/batch_id=<n>``."""
+    """Rows written per micro-batch into ``<path>/batch_id=<n>``. The columns
+    are kept beside them, so a log whose batches were all empty is readable."""
 
     def __init__(self, path: str):
         self.path = path
 
+    @property
+    def schema_path(self) -> str:
+        return self.path.rstrip("/") + "_columns"
+
     def write(self, df: DataFrame, batch_id: int) -> None:
+        if not _exists(df.sparkSession, self.schema_path + "/_SUCCESS"):
+            df.limit(0).drop("batch_id").coalesce(1).write.mode("overwrite").parquet(self.schema_path)
         (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
 
     def exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        hp = jvm.org.apache.hadoop.fs.Path(self.path)
-        return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
+        return _exists(spark, self.path)
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         if not self.exists(spark):
             if schema is None:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
-        return spark.read.parquet(self.path)
+        columns = spark.read.parquet(self.schema_path).schema
+        return spark.read.schema(T.StructType([*columns.fields, T.StructField("batch_id", T.LongType())])).parquet(self.path)
 
 
 class KeyedStore(BatchLog):

@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.operators import events
 from cardwise.operators.events import event_fields, first_delivery, validate_transaction_messages
-from cardwise.streaming.io import KeyedStore, Topic, sub, topic_stream
+from cardwise.streaming.io import BatchLog, KeyedStore, Topic, sub, topic_records, topic_stream
 
 STORE_COLUMNS = ["event_id", "transaction_id", "scored_at", "model_version", "feature_schema_version",
                  "decision_policy_version", "fraud_probability", "calibrated_probability", "conformal_prediction_set",
@@ -46,6 +46,10 @@ class ScoringStreamPaths:
     def dead_letters(self) -> Topic:
         return Topic(sub(self.root, "dead_letter_events"))
 
+    @property
+    def progress(self) -> BatchLog:
+        return BatchLog(sub(self.root, "bounded_progress"))
+
 
 class InjectedFailure(RuntimeError):
     """Raised on purpose to stop a stream between its writes."""
@@ -64,9 +68,7 @@ class ScoringStream:
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     fail_after_store: Callable[[int], bool] | None = None
-    stop_after_valid: int | None = None
     compact_every: int | None = 100
-    valid_seen: int = field(default=0)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         from cardwise.plans.events import score_event_frame
@@ -94,8 +96,6 @@ class ScoringStream:
             self.paths.decisions.publish(written.select(
                 F.col("transaction_id").cast("string").alias("key"),
                 F.to_json(F.struct(*[c for c in written.columns])).alias("value")), batch_id)
-            if self.stop_after_valid is not None:
-                self.valid_seen += written.count()
             if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
                 self.paths.store.compact(spark)
         finally:
@@ -109,17 +109,29 @@ class ScoringStream:
                 .trigger(availableNow=True).start())
 
     def run(self, spark: SparkSession) -> None:
-        """Run until the available input is consumed (or enough valid events)."""
-        query = self.start(spark)
-        if self.stop_after_valid is None:
-            query.awaitTermination()
-            return
-        while query.isActive:
-            if self.valid_seen >= self.stop_after_valid:
-                query.stop()
-                break
-            query.awaitTermination(1)
-        query.awaitTermination()
+        """Run until the available input is consumed."""
+        self.start(spark).awaitTermination()
+
+    def run_bounded(self, spark: SparkSession, max_events: int) -> None:
+        """Process messages up to the one that brings the ``max_events``-th
+        distinct valid event of this run, or all there are. Progress is kept
+        per partition, and only after all writes, so the next run goes on
+        behind that message and a failed run is repeated."""
+        seen, run = self.paths.progress, 0
+        rest = topic_records(spark, self.source)
+        if seen.exists(spark):
+            done = seen.read(spark)
+            run = (done.agg(F.max("batch_id")).first()[0] or 0) + 1
+            done = done.groupBy("partition").agg(F.max("through").alias("through"))
+            rest = rest.join(done, "partition", "left").where("through IS NULL OR offset > through").drop("through")
+        place = F.struct("offset", "partition")
+        valid = event_fields(validate_transaction_messages(rest)).groupBy("event_id").agg(F.min(place).alias("place"))
+        last = valid.orderBy("place").limit(int(max_events)).agg(F.count("*").alias("n"), F.max("place").alias("place")).first()
+        if last.n == max_events:
+            rest = rest.where(place <= F.struct(F.lit(last.place["offset"]).cast("long"), F.lit(last.place["partition"]).cast("int")))
+        through = rest.groupBy("partition").agg(F.max("offset").alias("through"))
+        self.process_batch(rest, run)
+        seen.write(through, run)
 
     def store_view(self, spark: SparkSession) -> DataFrame:
         return self.paths.store.view(spark)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.operators import events, monitoring
-from cardwise.operators.store import latest_by_key, newest
+from cardwise.operators.store import newest
 from cardwise.sources.tables import DECISION_LOG_SCHEMA, MESSAGE_SCHEMA
 from cardwise.streaming.io import BatchLog, KeyedStore, Topic, sub, topic_stream, use_rocksdb_state
 
@@ -56,7 +56,7 @@ def label_states(spark: SparkSession, source: str | dict, root: str) -> DataFram
     _run_update(agg, store, sub(root, "checkpoint"))
 
     dead = Topic(sub(root, "dead_letter_events"))
-    rejects = events.dead_letters(checked, source_topic=LABEL_TOPIC)
+    rejects = events.dead_letters(checked, source_topic=LABEL_TOPIC, contract="fraud label")
 
     def publish(df: DataFrame, bid: int) -> None:
         dead.publish(df.select(F.col("dead_letter_id").alias("key"), F.to_json(F.struct(*df.columns)).alias("value")), bid)
@@ -131,17 +131,19 @@ def hourly_decision_rates(store_view: DataFrame) -> DataFrame:
 
 @dataclass
 class ReviewRateMonitor:
-    """Each micro-batch: fold the changed store rows into the newest-N table
-    (exact, since a retried event only moves forward), recompute the review
-    rate and save + publish an alert when it reaches reference x multiplier."""
+    """Each micro-batch: upsert the changed decisions into the monitor's store,
+    take the newest rows of the store, recompute the review rate, and save and
+    publish an alert when it reaches reference x multiplier. A retry that moves
+    an event back in time frees its place for the row that it had pushed out."""
     root: str
     reference_review_rate: float = 0.10
     threshold_multiplier: float = 2.0
     limit: int = 500
+    compact_every: int = 100
 
     @property
-    def recent(self) -> BatchLog:
-        return BatchLog(sub(self.root, "recent"))
+    def store(self) -> KeyedStore:
+        return KeyedStore(sub(self.root, "decision_store"), ["event_id"], ["batch_id"])
 
     @property
     def alerts(self) -> KeyedStore:
@@ -151,49 +153,39 @@ class ReviewRateMonitor:
     def alert_topic(self) -> Topic:
         return Topic(sub(self.root, "model_alerts"))
 
-    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        if not self.recent.exists(spark):
-            return None
-        prev = self.recent.read(spark).where(F.col("batch_id") < batch_id)
-        last = prev.agg(F.max("batch_id")).collect()[0][0]
-        return None if last is None else prev.where(F.col("batch_id") == last).drop("batch_id")
+    def current_alert(self, spark: SparkSession) -> DataFrame:
+        """The alert, if any, over the newest rows of the store."""
+        view = self.store.view(spark, _monitored_schema())
+        top = newest(view, [F.col("scored_at").desc(), F.col("event_id").desc()], self.limit, position_col=None)
+        return monitoring.review_rate_alert(top, self.reference_review_rate, self.threshold_multiplier)
 
     def process_batch(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        cols = ["event_id", "scored_at", "decision", "log_batch_id"]
-        rows = changed.select(*cols)
-        prev = self._previous(spark, batch_id)
-        if prev is not None:
-            rows = rows.unionByName(prev.select(*cols))
-        rows = latest_by_key(rows, ["event_id"], ["log_batch_id", "scored_at"])
-        top = newest(rows, [F.col("scored_at").desc(), F.col("event_id").desc()], self.limit, position_col=None)
-        self.recent.write(top, batch_id)
-        current = self.recent.read(spark).where(F.col("batch_id") == batch_id)
-        alert = monitoring.review_rate_alert(current, self.reference_review_rate, self.threshold_multiplier)
-        alert = alert.withColumn("metadata", F.to_json(F.struct("reference_review_rate", "current_review_rate")))
-        saved = alert.select("alert_id", "created_at", "severity", "alert_type", "message", "metadata")
-        self.alerts.write(saved, batch_id)
+        self.store.write(changed.select("event_id", "scored_at", "decision"), batch_id)
+        if batch_id % self.compact_every == self.compact_every - 1:
+            self.store.compact(spark)
+        alert = self.current_alert(spark).withColumn(
+            "metadata", F.to_json(F.struct("reference_review_rate", "current_review_rate"))).persist()
+        self.alerts.write(alert.select("alert_id", "created_at", "severity", "alert_type", "message", "metadata"), batch_id)
         self.alert_topic.publish(alert.select(F.col("alert_id").alias("key"), F.to_json(F.struct(*alert.columns)).alias("value")),
                                  batch_id)
+        alert.unpersist()
 
-    def run(self, spark: SparkSession, source: str | dict, interval_seconds: int | None = None) -> DataFrame:
+    def run(self, spark: SparkSession, source: str | dict, interval_seconds: int | None = None,
+            max_files_per_trigger: int | None = None) -> DataFrame:
         use_rocksdb_state(spark)
-        log = topic_stream(spark, source, DECISION_LOG_SCHEMA)
-        others = [c for c in log.columns if c != "event_id"]
+        log = topic_stream(spark, source, DECISION_LOG_SCHEMA, max_files_per_trigger)
         latest = log.groupBy("event_id").agg(
-            F.max_by(F.struct(*others), F.struct("batch_id", "scored_at")).alias("_r")).select(
-            "event_id", F.col("_r.scored_at").alias("scored_at"), F.col("_r.decision").alias("decision"),
-            F.col("_r.batch_id").alias("log_batch_id"))
+            F.max_by(F.struct("scored_at", "decision"), F.struct("batch_id", "scored_at")).alias("_r")).select(
+            "event_id", "_r.scored_at", "_r.decision")
         writer = (latest.writeStream.outputMode("update").foreachBatch(self.process_batch)
                   .option("checkpointLocation", sub(self.root, "checkpoint")))
         writer = writer.trigger(processingTime=f"{interval_seconds} seconds") if interval_seconds else writer.trigger(availableNow=True)
-        q = writer.start()
-        q.awaitTermination()
-        if not self.recent.exists(spark):
-            empty = spark.createDataFrame([], "event_id string, scored_at timestamp, decision string")
-            return monitoring.review_rate_alert(empty, self.reference_review_rate, self.threshold_multiplier)
-        last = self.recent.read(spark)
-        final_batch = last.agg(F.max("batch_id")).collect()[0][0]
-        final = last.where(F.col("batch_id") == final_batch)
-        return monitoring.review_rate_alert(final, self.reference_review_rate, self.threshold_multiplier)
+        writer.start().awaitTermination()
+        return self.current_alert(spark)
 
+
+def _monitored_schema():
+    from pyspark.sql import types as T
+    return T.StructType([T.StructField("event_id", T.StringType()), T.StructField("scored_at", T.TimestampType()),
+                         T.StructField("decision", T.StringType())])

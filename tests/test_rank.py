@@ -44,17 +44,3 @@ def test_grouped_quantiles_match_numpy(spark):
         values = pdf.loc[pdf["g"] == r.g, "v"].to_numpy()
         for i, q in enumerate(probs):
             assert abs(getattr(r, f"q_{i}") - np.quantile(values, q)) < 1e-9
-
-
-def test_salted_semi_join_equals_plain_semi_join(spark):
-    from cardwise.operators.joins import skew_safe_semi_join
-
-    # One hot key ('missing') holds most rows of the made-up left side.
-    left = spark.createDataFrame([(i, "f", "missing" if i % 10 else f"v{i % 7}") for i in range(2000)],
-                                 "id long, feature string, category string")
-    right = spark.createDataFrame([("f", "missing"), ("f", "v0"), ("f", "v3"), ("f", "v3")], "feature string, category string")
-    plain = left.join(right.distinct(), ["feature", "category"], "left_semi")
-    salted = skew_safe_semi_join(left, right, ["feature", "category"], max_broadcast_rows=0, salt_buckets=8)
-    broadcast = skew_safe_semi_join(left, right, ["feature", "category"])
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    assert broadcast.exceptAll(plain).count() == 0 and plain.count() == broadcast.count()

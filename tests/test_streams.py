@@ -65,9 +65,35 @@ def test_monitor_stream(spark, sf_mid):
                 ignore=("alert_id", "created_at"))
 
 
-def test_bounded_consume_stops(spark, sf_small):
-    got = streams.bounded_consume(spark, sf_small, max_messages=10)
-    assert got.count() >= 10
+def test_bounded_runs_store_exactly_as_many_and_go_on(spark, sf_small, tmp_path):
+    total = events.score_events(spark, sf_small).count()
+    root = str(tmp_path)
+    first = streams.bounded_consume(spark, sf_small, 10, root)
+    ids = {r.event_id for r in first.collect()}
+    assert len(ids) == 10
+    second = {r.event_id for r in streams.bounded_consume(spark, sf_small, 7, root).collect()}
+    assert ids < second and 10 < len(second) <= 17
+    streams.bounded_consume(spark, sf_small, 10 * total, root)
+    everything = streams.bounded_consume(spark, sf_small, 5, root).select(*SCORED)
+    assert everything.exceptAll(events.score_events(spark, sf_small).select(*SCORED)).count() == 0
+    assert everything.count() == total
+
+
+def test_monitor_takes_back_rows_pushed_out_by_a_backdated_retry(spark, tmp_path):
+    import datetime
+
+    from cardwise.sources.tables import DECISION_LOG_SCHEMA
+    from cardwise.streaming.stateful import ReviewRateMonitor
+
+    def decision(event, minute, kind, attempt):
+        return (event, 1, datetime.datetime(2026, 7, 1, 0, minute), "m", "f", "p", 0.5, 0.5, ["legit"], "low", kind, [], 1.0, attempt)
+
+    # Made-up log in two files: event c is scored again with an earlier time, so a and b are the newest two.
+    for k, rows in enumerate([[decision("a", 1, "review", 0), decision("b", 2, "review", 0), decision("c", 3, "approve", 0)],
+                              [decision("c", 0, "approve", 1)]]):
+        spark.createDataFrame(rows, DECISION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        alert = ReviewRateMonitor(f"{tmp_path}/monitor", limit=2).run(spark, f"{tmp_path}/log", max_files_per_trigger=1).collect()
+        assert [r.current_review_rate for r in alert] == [[0.5], [1.0]][k]
 
 
 def test_store_compaction_keeps_the_view(spark, sf_small):
