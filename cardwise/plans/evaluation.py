@@ -120,17 +120,32 @@ def constrained_thresholds(spark: SparkSession, data_dir: str, max_false_block_r
         "expected_utility")
 
 
+def threshold_report(scores: DataFrame, score_type: str, ranked: DataFrame, costs: dict, limits: dict) -> DataFrame:
+    """One row for a JSON report: what was judged and how, the best pair, and the best within the limits."""
+    pair = F.struct(*(c for c in ranked.columns if c != "n"))
+    best = ranked.where("rank = 1").select(F.lit(1).alias("_k"), pair.alias("best"))
+    within = metrics.constrained_pick(ranked, **limits).select(F.lit(1).alias("_k"), pair.alias("best_constrained"))
+    base = scores.agg(F.count(F.lit(1)).alias("rows"), F.avg(F.col("y").cast("double")).alias("base_rate")).withColumn("_k", F.lit(1))
+    fixed = [F.lit(score_type).alias("score_type"), F.struct(*(F.lit(float(v)).alias(k) for k, v in costs.items())).alias("costs"),
+             F.struct(*(F.lit(v).cast("double").alias(k) for k, v in limits.items())).alias("limits")]
+    return base.join(best, "_k", "left").join(within, "_k", "left").select(*fixed, "rows", "base_rate", "best", "best_constrained")
+
+
+LIMITS = {"max_false_block_rate": 0.02, "max_review_rate": 0.30, "min_block_precision": 0.20}
+
+
 def threshold_analysis(spark: SparkSession, data_dir: str, top_k: int = 10, output_dir: str | None = None) -> DataFrame:
-    """Top pairs of the threshold grid by utility; the report is also written
-    as JSON together with the best and best constrained pair."""
+    """Top pairs of the threshold grid by utility; a JSON report beside them
+    holds base rate, costs, limits, and the best pair with and without limits."""
     s = _s(spark, data_dir).select(F.col("calibrated_probability").alias("p"), "y")
     ranked = metrics.threshold_grid(s)
     top = ranked.where(F.col("rank") <= top_k).select(
         "rank", "approve_threshold", "block_threshold", F.col("expected_utility").alias("utility"), "block_precision",
         "block_recall", "false_block_rate", "review_rate")
-    path = os.path.join(output_dir or scratch_path(spark, "thresholds"), "threshold_report")
-    write_report_json(top, path)
-    return spark.read.schema(top.schema).json(path)
+    root = output_dir or scratch_path(spark, "thresholds")
+    write_report_json(threshold_report(s, "calibrated", ranked, metrics.DEFAULT_COSTS, LIMITS), os.path.join(root, "threshold_report"))
+    write_report_json(top, os.path.join(root, "top_thresholds"))
+    return spark.read.schema(top.schema).json(os.path.join(root, "top_thresholds"))
 
 
 def per_product_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

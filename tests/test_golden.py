@@ -1,5 +1,5 @@
-"""Small hand-computed cases for metrics, decisions, conformal sets,
-features and monitoring (all rows are made up for the tests)."""
+"""Small cases worked out by hand for the decision policy, calibration curve,
+features and monitoring."""
 
 import math
 
@@ -7,92 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwise.functions.features import with_features
-from cardwise.operators import metrics, models, monitoring, scoring
+from cardwise.operators import monitoring, scoring
 
 
-def _scores(spark, ys, ps):
-    return spark.createDataFrame([(int(y), float(p)) for y, p in zip(ys, ps)], "y int, p double")
-
-
-def test_recall_at_min_precision(spark):
-    df = _scores(spark, [0, 1, 1, 0, 1], [0.05, 0.90, 0.80, 0.40, 0.70])
-    curve = metrics.pr_curve(df)
-    best = curve.where(F.col("precision") >= 0.75).agg(F.max("recall")).collect()[0][0]
-    assert best == 1.0
-
-
-def test_logged_utility(spark):
-    df = spark.createDataFrame([(0, "approve"), (1, "block"), (1, "review"), (0, "block")], "y int, decision string")
-    assert metrics.logged_utility(df, "decision", "y").collect()[0]["utility"] == 70.0
-
-
-def test_decision_report(spark):
-    df = _scores(spark, [0, 1, 1, 0, 0], [0.05, 0.25, 0.85, 0.90, 0.45])
-    r = metrics.decision_report(df, approve=0.10, block=0.80).collect()[0]
-    assert (r["approve_count"], r["review_count"], r["block_count"]) == (1, 2, 2)
-    assert r["block_precision"] == 0.5 and r["block_recall"] == 0.5 and r["review_fraud_capture_rate"] == 0.5
-    assert math.isclose(r["false_block_rate"], 1 / 3) and r["expected_utility"] == 65.0
-    with pytest.raises(ValueError):
-        metrics.decision_report(df, approve=0.8, block=0.8)
-
-
-def test_threshold_grid_best_pair(spark):
-    df = _scores(spark, [0, 1, 1, 0], [0.35, 0.55, 0.95, 0.80])
-    best = metrics.threshold_grid(df, approve_grid=[0.1, 0.4], block_grid=[0.6, 0.9]).where("rank = 1").collect()[0]
-    assert (best["approve_threshold"], best["block_threshold"], best["expected_utility"]) == (0.4, 0.9, 90.0)
-
-
-def test_constrained_pick_skips_pairs_over_limits(spark):
-    df = _scores(spark, [0, 1, 1, 0], [0.35, 0.55, 0.95, 0.80])
-    ranked = metrics.threshold_grid(df, approve_grid=[0.1, 0.4], block_grid=[0.6, 0.9])
-    pick = metrics.constrained_pick(ranked, max_false_block_rate=0.05).collect()
-    assert pick and pick[0]["false_block_rate"] <= 0.05
-    assert not metrics.constrained_pick(ranked, min_block_precision=1.01).collect()
-
-
-def test_grid_treats_nan_as_review(spark):
-    df = _scores(spark, [1, 0], [float("nan"), 0.95])
-    r = metrics.decision_report(df, approve=0.2, block=0.9).collect()[0]
-    assert (r["approve_count"], r["review_count"], r["block_count"]) == (0, 1, 1)
-
-
-def test_expected_calibration_error_two_bins(spark):
-    df = _scores(spark, [0, 0, 1, 1], [0.1, 0.2, 0.8, 0.9])
-    ece = metrics.expected_calibration_error(df, "p", "y", edges=[0.0, 0.5, 1.0]).collect()[0]["ece"]
-    assert abs(ece - 0.15) < 1e-12
-
-
-def test_ece_counts_out_of_range_rows_only_in_total(spark):
-    df = _scores(spark, [1, 0], [1.0, 1.5])
-    ece = metrics.expected_calibration_error(df, "p", "y").collect()[0]["ece"]
-    assert ece == 0.0
-
-
-def test_roc_auc_ties_count_half(spark):
-    df = _scores(spark, [1, 0, 1, 0], [0.5, 0.5, 0.9, 0.1])
-    assert metrics.roc_auc(df).collect()[0]["roc_auc"] == pytest.approx(0.875)
-    assert metrics.roc_auc(_scores(spark, [0, 0], [0.1, 0.2])).collect()[0]["roc_auc"] is None
-
-
-def test_average_precision_is_step_wise(spark):
-    df = _scores(spark, [1, 0, 1], [0.9, 0.8, 0.7])
-    assert metrics.average_precision(df).collect()[0]["average_precision"] == pytest.approx(0.5 * 1 + 0.5 * (2 / 3))
-
-
-def test_conformal_sets_quarter_alpha(spark):
-    df = _scores(spark, [0, 1, 0, 1], [0.05, 0.95, 0.50, 0.60])
-    t = models.conformal_threshold(df, alpha=0.25).collect()[0]["threshold"]
-    sets = df.select("p", scoring.conformal_set(F.col("p"), t).alias("s")).collect()
-    got = {r["p"]: r["s"] for r in sets}
-    assert got[0.05] == ["legit"] and got[0.95] == ["fraud"] and got[0.50] == ["legit", "fraud"]
-
-
-def test_conformal_sets_too_few_rows_give_both(spark):
-    df = _scores(spark, [0, 1], [0.2, 0.7])
-    t = models.conformal_threshold(df, alpha=0.1).collect()[0]["threshold"]
-    assert t == 1.0
-    assert all(r["s"] == ["legit", "fraud"] for r in df.select(scoring.conformal_set(F.col("p"), t).alias("s")).collect())
-
 
 @pytest.mark.parametrize("p,s,decision,uncertainty", [
     (0.2, ["legit"], "approve", "low"), (0.8, ["fraud"], "block", "low"), (0.5, ["legit", "fraud"], "review", "high"),

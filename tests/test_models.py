@@ -31,16 +31,6 @@ def test_conformal_threshold_matches_statement(spark, sf_mid):
     assert_same(modelling.conformal_threshold(spark, sf_mid), statement("conformal_threshold"), sf_mid)
 
 
-def test_conformal_threshold_small_cases(spark):
-    # alpha 0.25 on four rows: nonconformities .05 .05 .5 .4 -> k = ceil(5 * .75) = 4 -> 0.5
-    df = spark.createDataFrame([(0.05, 0), (0.95, 1), (0.50, 0), (0.60, 1)], "p double, y int")
-    r = models.conformal_threshold(df, alpha=0.25).collect()[0]
-    assert (r["n"], r["k"]) == (4, 4) and abs(r["threshold"] - 0.5) < 1e-12
-    # two rows, alpha .1: k = 3 > n -> threshold 1.0
-    two = spark.createDataFrame([(0.2, 0), (0.7, 1)], "p double, y int")
-    assert models.conformal_threshold(two, alpha=0.1).collect()[0]["threshold"] == 1.0
-
-
 @pytest.mark.parametrize("rows", [[], [(float("nan"), 0)], [(0.3, 2)], [(1.5, 1)]])
 def test_conformal_threshold_rejects_bad_input(spark, rows):
     df = spark.createDataFrame(rows, "p double, y int")

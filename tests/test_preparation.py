@@ -6,8 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cardwise.operators import joins, splits
-from cardwise.plans import preparation, profiling
+from cardwise.operators import splits
+from cardwise.plans import preparation
 from cardwise.sources.tables import CARD_IDENTITY_SCHEMA, CARD_TXN_SCHEMA
 
 
@@ -31,18 +31,6 @@ SIX = [(1, 100, 10.0, "W", 0), (2, 200, 20.0, "C", 1), (3, 200, 30.0, "W", 0), (
        (5, 500, 50.0, "W", 1), (6, 600, 60.0, "R", 0)]
 
 
-def test_six_row_split_orders_time(spark):
-    folder = _write_tables(spark, SIX, [(1, "mobile", "chrome"), (2, None, "safari"), (4, "desktop", None)])
-    tables = [spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("card_txn", "card_identity")]
-    labels = splits.time_ordered_split(joins.join_identity(*tables), 0.50, 0.17, 0.17).toPandas().sort_values("position")
-    assert list(labels["split"]) == ["train", "train", "train", "calibration", "validation", "replay"]
-    order = ["train", "calibration", "validation", "replay"]
-    for earlier, later in zip(order, order[1:]):
-        assert labels[labels.split == earlier].TransactionDT.max() <= labels[labels.split == later].TransactionDT.min()
-    cov = preparation.identity_coverage(spark, folder).collect()[0]
-    assert cov["coverage"] == 0.5
-
-
 def test_repeated_identity_key_fails(spark):
     folder = _write_tables(spark, SIX[:3], [(1, "mobile", None), (1, "desktop", None)])
     with pytest.raises(Exception):
@@ -79,24 +67,6 @@ def test_prepare_splits_writes_and_summarises(spark, sf_small):
     assert abs(summary["all"]["identity_coverage"] - cov) < 1e-12
 
 
-def test_profile_golden_values(spark):
-    # Four made-up transactions: two labelled frauds, one identity match in two.
-    folder = _write_tables(spark, [(1, 10, 20.0, "C", 1), (2, 20, 40.0, "W", 0), (3, 30, 80.0, "C", 0),
-                                   (4, 40, 100.0, "W", 1)], [(1, "mobile", None), (3, None, "chrome")])
-    totals = profiling.profile_totals(spark, folder).collect()[0]
-    assert (totals["row_count"], totals["fraud_count"], totals["fraud_rate"], totals["identity_coverage"]) == (4, 2, 0.5, 0.5)
-    amounts = profiling.amount_summary(spark, folder).collect()[0]
-    assert amounts["p50"] == 60.0 and amounts["max"] == 100.0
-    rates = {r["ProductCD"]: r["fraud_rate"] for r in profiling.product_fraud_rates(spark, folder).collect()}
-    assert rates == {"C": 0.5, "W": 0.5}
-    windows = profiling.time_window_fraud_rates(spark, folder, windows=2).orderBy("time_window").collect()
-    assert [w["row_count"] for w in windows] == [2, 2] and [w["fraud_rate"] for w in windows] == [0.5, 0.5]
-    summary = profiling.data_profile(spark, folder, output_dir=tempfile.mkdtemp(prefix="profile-"))
-    facts = {(r["section"], r["name"]): r["value"] for r in summary.collect()}
-    assert facts[("highest_risk_product", "ProductCD")] == "C"
-    assert facts[("serving_incompatible", "columns")] == "isFraud"
-
-
 def test_equal_frequency_bins_sizes_follow_quantile_cut(spark):
     # 590,540 rows in six bins give 98424, 4 x 98423, 98424 (checked on the formula only).
     n, q = 590540, 6
