@@ -125,7 +125,7 @@ def grouped_exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float
     clean = df.select(*gcols, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     hist = clean.groupBy(*gcols, "_v").agg(F.count(F.lit(1)).alias("_w"))
     ranked = ordered_positions(hist, [*gcols, "_v"], sum_cols=["_w"])
-    totals = hist.groupBy(*gcols).agg(F.sum("_w").alias("_m"))
+    totals = ranked.groupBy(*gcols).agg(F.sum("_w").alias("_m"))  # the ranked table is stored, the histogram is not
     # One row per group: running totals give each group's first global rank.
     before = Window.orderBy(*gcols).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_base", F.coalesce(F.sum("_m").over(before), F.lit(0)))

@@ -81,14 +81,13 @@ CANDIDATES = {
 }
 
 
-def _fit(kind: str, params: dict, rows: DataFrame) -> FittedModel:
-    if kind == "logistic_regression":
-        return models.fit_logistic(rows, **params)
-    return models.fit_boosted_trees(rows, **params)
+def _fit(kind: str, params: dict, rows: DataFrame, prep: dict | None = None) -> FittedModel:
+    fit = models.fit_logistic if kind == "logistic_regression" else models.fit_boosted_trees
+    return fit(rows, prep=prep, **params)
 
 
 def fold_metrics(spark: SparkSession, data_dir: str, candidates: dict | None = None, n_splits: int = 3,
-                 parallel_fits: int = 3) -> DataFrame:
+                 parallel_fits: int = 6) -> DataFrame:
     """Metrics of every candidate on every expanding time fold of the train
     split. Fits are independent Spark jobs; a few run concurrently so small
     folds do not leave the cluster idle."""
@@ -112,11 +111,13 @@ def fold_metrics(spark: SparkSession, data_dir: str, candidates: dict | None = N
     def run(task):
         ordinal, kind, params, fold = task
         part = rows.where(F.col("fold") == fold)
-        model = _fit(kind, params, part.where(F.col("role") == "train"))
+        model = _fit(kind, params, part.where(F.col("role") == "train"), preps[fold])
         m = models.score_metrics(model.predict(part.where(F.col("role") == "test")))
         return (ordinal, kind, str(sorted(params.items())), fold, m["average_precision"], m["roc_auc"], m["brier"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        # Fill values and scales depend on the fold alone; all candidates share them.
+        preps = list(pool.map(lambda fold: models.fit_preprocessing(rows.where((F.col("fold") == fold) & (F.col("role") == "train"))), range(n_splits)))
         out = list(pool.map(run, tasks))
     rows.unpersist()
     return spark.createDataFrame(out, "candidate int, model string, params string, fold int, pr_auc double, "

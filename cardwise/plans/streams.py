@@ -4,6 +4,7 @@ the final state of its sink as a DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
 from cardwise.plans.events import DEFAULT_MODEL, DEFAULT_POLICY, scoring_artifacts
@@ -75,9 +76,8 @@ def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_id", "is_fraud", "labeled_at", "label_source", "label_count")
 
 
-def label_join_stream(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
-    """Each stored decision with its newest valid label arriving within the
-    horizon after scoring, from a stream-stream join of the two topics."""
+def _labelled_decisions(spark: SparkSession, data_dir: str, horizon_days: int) -> DataFrame:
+    """All columns of each stored decision, with ``labeled_at`` and ``is_fraud`` of its newest valid label within the horizon."""
     from cardwise.operators.store import latest_by_key
     from cardwise.streaming.stateful import decision_label_matches, latest_decisions
 
@@ -88,8 +88,27 @@ def label_join_stream(spark: SparkSession, data_dir: str, horizon_days: int = 30
                                      root, horizon=f"{int(horizon_days)} days")
     best = latest_by_key(matches.select("event_id", "log_batch_id", "scored_at", "labeled_at", "is_fraud", "label_offset"),
                          ["event_id", "log_batch_id", "scored_at"], ["labeled_at", "label_offset"])
-    out = store.join(best, ["event_id", "log_batch_id", "scored_at"], "left")
-    return out.select("event_id", "transaction_id", "scored_at", "decision", "labeled_at", "is_fraud")
+    return store.join(best, ["event_id", "log_batch_id", "scored_at"], "left")
+
+
+def label_join_stream(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
+    """Each stored decision with its newest valid label arriving within the
+    horizon after scoring, from a stream-stream join of the two topics."""
+    return _labelled_decisions(spark, data_dir, horizon_days).select(
+        "event_id", "transaction_id", "scored_at", "decision", "labeled_at", "is_fraud")
+
+
+def label_performance_stream(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
+    """Per day of scoring and model version: decisions, labels that arrived for
+    them, frauds, frauds stopped, legitimate payments blocked, and the share of
+    prediction sets that held the label."""
+    fraud, legit = F.col("is_fraud"), ~F.col("is_fraud")
+    count = lambda when: F.sum(F.when(when, 1).otherwise(0)).cast("long")
+    held = F.array_contains("conformal_prediction_set", F.when(fraud, "fraud").otherwise("legit")).cast("double")
+    return _labelled_decisions(spark, data_dir, horizon_days).groupBy(F.to_date("scored_at").alias("day"), "model_version").agg(
+        F.count(F.lit(1)).alias("decisions"), count(fraud.isNotNull()).alias("labelled"), count(fraud).alias("frauds"),
+        count(fraud & F.col("decision").isin("review", "block")).alias("frauds_stopped"),
+        count(legit & (F.col("decision") == "block")).alias("false_blocks"), F.avg(F.when(fraud.isNotNull(), held)).alias("coverage"))
 
 
 def decision_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:

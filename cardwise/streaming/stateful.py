@@ -68,13 +68,14 @@ def label_states(spark: SparkSession, source: str | dict, root: str) -> DataFram
 
 
 def decision_label_matches(spark: SparkSession, decisions_source: str | dict, labels_source: str | dict, root: str,
-                           horizon: str = "30 days", watermark: str = "2 days") -> DataFrame:
+                           horizon: str = "30 days", watermark: str = "30 days") -> DataFrame:
     """Stream-stream join of decision attempts with valid labels of the same
     transaction whose labeled_at lies in [scored_at, scored_at + horizon].
 
     Watermarks on both event times bound the join state: a decision is kept
     until the label watermark passes scored_at + horizon, a label until the
-    decision watermark passes labeled_at. Matches are appended per batch;
+    decision watermark passes labeled_at. Messages may come up to ``watermark``
+    out of order without being lost. Matches are appended per batch;
     the caller picks the best match per stored decision.
     """
     use_rocksdb_state(spark)

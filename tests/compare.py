@@ -8,6 +8,7 @@ import os
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark.sql.types import IntegralType
 
 TABLES = ["card_txn", "card_identity", "txn_messages", "label_messages", "decision_log", "alert_log",
           "model_terms", "calibration_knots", "decision_policies"]
@@ -83,6 +84,10 @@ def _sort_key(row):
 def assert_same(spark_df, sql: str, data_dir: str, rel: float = 1e-9, abs_: float = 1e-9,
                 ignore: tuple[str, ...] = ()) -> None:
     got = spark_df.toPandas()
+    # pandas shows a null among whole numbers as NaN; those columns cannot hold one.
+    for field in spark_df.schema:
+        if isinstance(field.dataType, IntegralType) and got[field.name].isna().any():
+            got[field.name] = got[field.name].astype("Int64")
     want = duckdb_frame(sql, data_dir)
     cols = [c for c in got.columns if c not in ignore]
     missing = [c for c in cols if c not in want.columns]
