@@ -30,7 +30,7 @@ RULES = {
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
     "capitals": "10 * n_capitals > 3 * n_letters",
     "bare_signs": "10 * n_bare_words > 2 * n_words",
     "one_word_text": "10 * n_top_word > 3 * n_words",
