@@ -39,10 +39,12 @@ def repeated_runs(docs: DataFrame, long_line: int = 40, id_col: str = "doc_id",
     lines = texts.select("id", F.xxhash64("text").alias("digest"), F.expr(LINES.format(long_line=int(long_line))).alias("lines"))
     windows = stored(lines.select("id", "digest", F.explode(F.expr(WINDOWS)).alias("w")).select("id", "digest", "w.*"), "line-windows")
     place = F.struct("id", "digest", "a")
-    # One row per task and fingerprint is shuffled, however common a line is.
-    repeated = windows.groupBy("mark").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high").select("mark")
+    # One row per task and fingerprint is shuffled, however common a line is. Both lookup tables are stored, so
+    # that the joins stand alone after their shuffles and adaptive execution can split a common line's rows.
+    repeated = stored(windows.groupBy("mark").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+                      .where("low != high").select("mark"), "repeated-marks")
     matched = windows.join(repeated, "mark", "left_semi")
-    firsts = matched.groupBy("name").agg(F.min(place).alias("first"))
+    firsts = stored(matched.groupBy("name").agg(F.min(place).alias("first")), "first-places")
     later = matched.join(firsts, "name").where(place > F.col("first"))
     gone = later.select("id", "digest", F.explode(F.sequence("a", "b")).alias("line")).distinct()
     inside = Window.partitionBy("id", "digest").orderBy("line")
