@@ -71,7 +71,7 @@ def _codes(trees: int, dimension: int, centre: np.ndarray, seed: int):
     return codes
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 24, share: float = 0.75, least: int = 4096,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 24, share: float = 1.0, least: int = 4096,
                        id_col: str = "vec_id", vector_col: str = "embedding", block_rows: int = 50_000, seed: int = 11) -> DataFrame:
     """The ``k`` nearest vectors of each query: ``query_id, rank, id_col, score``.
 
