@@ -37,7 +37,7 @@ def in_chunks(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = docs.withColumn("_row", F.monotonically_increasing_id())
     rows = rows.withColumns({"_chunk": F.shiftright("_row", CHUNK_BITS), "_size": F.coalesce(F.octet_length(text_col), F.lit(0))})
     name = f"chunks_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)  # Spark's own bound for buckets
     rows.write.bucketBy(buckets, "_chunk").option("path", scratch_path(spark, "chunks")).saveAsTable(name)
     return spark.table(name)
 
