@@ -6,8 +6,9 @@ character stands for a few letters, or for none, which makes a lattice; a Viterb
 search picks the likeliest word under a character language model. A logistic
 regression then scores the restored text by its words and word beginnings.
 
-The model is fitted on a bounded sample of labelled documents (``per_class``) and
-is a few hundred weights; scoring reads every text whole.
+The character model counts the letters of all texts. The regression is fitted on a
+bounded sample of labelled documents (``per_class``) and is a few hundred weights;
+scoring reads every text whole.
 
 Defined results: null and empty texts get the score of a text without known signs;
 repeated rows are scored each by itself; extra columns are left alone.
@@ -23,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,11 +49,13 @@ class CharacterModel:
 
     @classmethod
     def fit(cls, words: Iterable[str]) -> CharacterModel:
-        pairs, triples = Counter(), Counter()
-        for word in words:
-            marked = f"  {word} "
-            triples.update(marked[i:i + 3] for i in range(len(word) + 1))
-            pairs.update(marked[i:i + 2] for i in range(len(word) + 1))
+        return cls.of_counts(letter_triples(Counter(words)))
+
+    @classmethod
+    def of_counts(cls, triples: dict[str, int]) -> CharacterModel:
+        pairs = Counter()
+        for t, n in triples.items():
+            pairs[t[:2]] += n
         costs = {t: -math.log((n + 0.1) / (pairs[t[:2]] + 3)) for t, n in triples.items()}
         return cls(costs, max(costs.values(), default=1.0) + 2)
 
@@ -77,6 +81,16 @@ class CharacterModel:
         return min((cost + self.costs.get(last + " ", self.unseen), made) for last, (cost, made) in paths.items())[1]
 
 
+def letter_triples(words: dict[str, int]) -> Counter:
+    """How often three letters follow each other in counted words, with two spaces before a word and one after it."""
+    triples = Counter()
+    for word, n in words.items():
+        marked = f"  {word} "
+        for i in range(len(word) + 1):
+            triples[marked[i:i + 3]] += n
+    return triples
+
+
 def plain_words(text: str) -> list[str]:
     """Lower-case words; letters that stand alone in a row of four or more are joined."""
     words = text.lower().split()
@@ -122,10 +136,9 @@ class ToxicityModel:
     bias: float
 
     @classmethod
-    def fit(cls, texts: list[str], toxic: list[int], share: float, most_signs: int = 400, ridge: float = 0.3) -> ToxicityModel:
+    def fit(cls, texts: list[str], toxic: list[int], share: float, characters: CharacterModel, most_signs: int = 400,
+            ridge: float = 0.3) -> ToxicityModel:
         """Logistic regression on the signs that set toxic texts apart; ``share`` is the share of toxic texts at large."""
-        seen = Counter(w for t in texts for w in set(t.lower().split()))
-        characters = CharacterModel.fit(w for w, n in seen.items() if n > 1 and w.isalpha())
         y = np.array(toxic, float)
         n_bad, n_good = max(1.0, y.sum()), max(1.0, len(y) - y.sum())
         signs = Signs(characters, None)
@@ -150,8 +163,36 @@ class ToxicityModel:
         return cls(characters, {s: float(v) for s, v in zip(chosen, w, strict=False)}, float(w[-1] + shift))
 
 
+def corpus_triples(docs: DataFrame, text_col: str = "text", most_words: int = 200_000) -> dict[str, int]:
+    """Letter triples of all words in all texts. A task holds about ``most_words`` different words at a time."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: Counter = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                words.update(plain_words(text.as_py()))
+                if len(words) > most_words:
+                    yield table(words)
+                    words.clear()
+        yield table(words)
+
+    def table(words: Counter) -> pa.RecordBatch:
+        plain: Counter = Counter()
+        for word, n in words.items():
+            if (core := EDGES.sub("", word)).isalpha():
+                plain[core] += n
+        triples = letter_triples(plain)
+        return pa.RecordBatch.from_arrays([pa.array(triples.keys(), pa.string()), pa.array(triples.values(), pa.int64())], ["triple", "n"])
+
+    texts = docs.select(F.col(text_col).cast("string").alias("text")).where("text is not null")
+    counted = texts.mapInArrow(count, "triple string, n long").groupBy("triple").agg(F.sum("n").alias("n"))
+    return {r.triple: r.n for r in counted.collect()}
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Fit on at most ``per_class`` toxic and twice as many other labelled documents, taken by hashed id.
+    """Fit the regression on at most ``per_class`` toxic and twice as many other labelled documents, taken by hashed id.
+
+    The character model counts the letters of all ``docs``.
 
     ``labels`` has ``id_col`` and ``toxic`` (0 or 1).
     """
@@ -161,7 +202,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, id_c
     sample = F.broadcast(parts[0].unionByName(parts[1]))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
     rows = sorted((r.id, r.text, r.toxic) for r in texts.join(sample, "id").collect())
-    return ToxicityModel.fit([r[1] for r in rows], [r[2] for r in rows], counts.get(1, 0) / max(1, sum(counts.values())))
+    share = counts.get(1, 0) / max(1, sum(counts.values()))
+    return ToxicityModel.fit([r[1] for r in rows], [r[2] for r in rows], share, CharacterModel.of_counts(corpus_triples(docs, text_col)))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", name: str = "toxicity") -> DataFrame:

@@ -3,7 +3,7 @@ import os
 import numpy as np
 import pytest
 
-from cardwise.llm.toxicity import CharacterModel, fit_toxicity, learning_labels, plain_words, with_toxicity
+from cardwise.llm.toxicity import CharacterModel, corpus_triples, fit_toxicity, learning_labels, plain_words, with_toxicity
 
 
 @pytest.mark.parametrize("disguised, word", [("h0rr1ble", "horrible"), ("hhhorrribllle", "horrible"), ("h.o.r.r.i.b.l.e", "horrible"),
@@ -38,3 +38,11 @@ def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert with_toxicity(docs, fit_toxicity(docs, labels)).first().toxicity < 0.5
+
+
+def test_letters_of_all_documents_count(spark):
+    docs = spark.createDataFrame([(1, "one Two,"), (2, "two x1y"), (3, None), (4, "unlabelled")], "doc_id long, text string").repartition(3)
+    triples = corpus_triples(docs)
+    assert triples["  t"] == triples["two"] == triples["wo "] == 2 and triples["lab"] == 1 and "x1y" not in triples
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    assert "lab" in fit_toxicity(docs, labels).characters.costs
