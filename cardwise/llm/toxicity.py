@@ -37,6 +37,10 @@ SIGN_COST, DROP_COST, MARK_COST = 1.0, 0.5, 0.2
 MARKS = set(".-_*~'")
 DISGUISED = re.compile(r"[^\W\d_].*[\d@$!+|.\-_*~].*[^\W\d_]|\d.*[^\W\d_]|[^\W\d_].*\d|(\w)\1\1")
 EDGES = re.compile(r"^[^\w@$]+|[^\w]+$")
+SIGNS = frozenset(STANDS_FOR)
+PUNCTUATION = ".,;:!?\"'()[]"
+# A plain number or price, which stands for itself.
+NUMBER = re.compile(r"[$+(\-]*\d[\d.,:/%\-]*[^\w@$]*")
 PREFIXES = range(4, 9)
 
 
@@ -115,16 +119,22 @@ class Signs(dict):
         self.model, self.known, self.size = model, known, size
 
     def __missing__(self, word: str) -> tuple[str, ...]:
-        core = EDGES.sub("", word)
-        forms = {core}
-        if DISGUISED.search(core):
-            forms.add(self.model.restore(core[:64]))
-        signs = {s for w in forms for s in (w + "$", *(w[:n] for n in PREFIXES if len(w) >= n))}
+        signs = {s for w in self.readings(word) for s in (w + "$", *(w[:n] for n in PREFIXES if len(w) >= n))}
         found = tuple(signs if self.known is None else signs & self.known)
         if len(self) < self.size:
             self[word] = found
         return found
 
+    def readings(self, word: str) -> set[str]:
+        """The words that ``word`` may stand for. A sign at an edge may be a letter or not belong to the word."""
+        core = EDGES.sub("", word)
+        forms = {core}
+        if DISGUISED.search(core):
+            forms.add(self.model.restore(core[:64]))
+        if not SIGNS.isdisjoint(word) and not NUMBER.fullmatch(word):
+            forms.update(self.model.restore(w[:64]) for w in {word, word.rstrip(PUNCTUATION), core} if not SIGNS.isdisjoint(w))
+        return forms
+
     def of(self, text: str | None) -> set[str]:
         return {s for w in set(plain_words(text or "")) for s in self[w]}
 

@@ -3,7 +3,7 @@ import os
 import numpy as np
 import pytest
 
-from cardwise.llm.toxicity import CharacterModel, corpus_triples, fit_toxicity, learning_labels, plain_words, with_toxicity
+from cardwise.llm.toxicity import CharacterModel, Signs, corpus_triples, fit_toxicity, learning_labels, plain_words, with_toxicity
 
 
 @pytest.mark.parametrize("disguised, word", [("h0rr1ble", "horrible"), ("hhhorrribllle", "horrible"), ("h.o.r.r.i.b.l.e", "horrible"),
@@ -13,6 +13,14 @@ def test_restored_words(disguised, word):
     assert CharacterModel.fit(["horrible", "nasty", "noble", "history", "hero"] * 3).restore(disguised) == word
 
 
+@pytest.mark.parametrize("disguised, word", [("$illy", "silly"), ("!nert", "inert"), ("@ngry,", "angry"), ("bra+", "brat"), ("ba$$", "bass"),
+                                             ("ba$$!", "bass"), ("inert!", "inert"), ("455", "455")])
+def test_signs_at_the_edges(disguised, word):
+    # Made-up mild words stand for abuse.
+    readings = Signs(CharacterModel.fit(["silly", "inert", "angry", "brat", "bass"] * 3), None).readings(disguised)
+    assert word in readings and (word != "455" or len(readings) == 1)
+
+
 def test_letters_set_apart():
     assert plain_words("so h o r r i b l e a b\nend") == ["so", "horribleab", "end"]
     assert plain_words("a b c") == ["a", "b", "c"]
