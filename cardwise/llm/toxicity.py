@@ -3,7 +3,8 @@
 Words written with digits and signs for letters, stretched letters, or letters set
 apart ("1d10t", "iiidiot", "i d i o t") are read as noisy transmissions. Each
 character stands for a few letters, or for none, which makes a lattice; a Viterbi
-search picks the likeliest word under a character language model. A logistic
+search picks the likeliest word under a character language model. Letters set apart
+may hold several words; all words between likely borders count. A logistic
 regression then scores the restored text by its words and word beginnings.
 
 The character model counts the letters of all texts. The regression is fitted on a
@@ -21,6 +22,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,7 @@ from cardwise.llm.tables import read_table
 # Letters that a digit or sign may stand for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "+": "t", "|": "il"}
 SIGN_COST, DROP_COST, MARK_COST = 1.0, 0.5, 0.2
+BORDER_MARGIN = 6.0
 MARKS = set(".-_*~'")
 DISGUISED = re.compile(r"[^\W\d_].*[\d@$!+|.\-_*~].*[^\W\d_]|\d.*[^\W\d_]|[^\W\d_].*\d|(\w)\1\1")
 EDGES = re.compile(r"^[^\w@$]+|[^\w]+$")
@@ -84,6 +87,33 @@ class CharacterModel:
             paths = following or paths
         return min((cost + self.costs.get(last + " ", self.unseen), made) for last, (cost, made) in paths.items())[1]
 
+    def words_within(self, letters: str, longest: int = 40) -> set[str]:
+        """Words that ``letters`` without borders may hold: those on paths that cost at most ``BORDER_MARGIN`` more than the best.
+
+        Words of more than ``longest`` letters are not looked for.
+        """
+        n, cost = len(letters), lambda triple: self.costs.get(triple, self.unseen)
+        inner = [0.0, 0.0, *accumulate((cost(letters[k - 2:k + 1]) for k in range(2, n)), initial=0.0)]
+        before, after = [0.0] + [math.inf] * n, [math.inf] * n + [0.0]
+
+        def words_from(i: int) -> Iterator[tuple[int, float]]:
+            yield i + 1, cost("  " + letters[i]) + cost(f" {letters[i]} ")
+            if i + 1 < n:
+                begun = cost("  " + letters[i]) + cost(" " + letters[i:i + 2]) - inner[i + 2]
+                for j in range(i + 2, min(n, i + longest) + 1):
+                    yield j, begun + inner[j] + cost(letters[j - 2:j] + " ")
+
+        for i in range(n):
+            for j, own in words_from(i):
+                before[j] = min(before[j], before[i] + own)
+        found = set()
+        for i in reversed(range(n)):
+            for j, own in words_from(i):
+                after[i] = min(after[i], own + after[j])
+                if before[i] + own + after[j] <= before[n] + BORDER_MARGIN:
+                    found.add(letters[i:j])
+        return found
+
 
 def letter_triples(words: dict[str, int]) -> Counter:
     """How often three letters follow each other in counted words, with two spaces before a word and one after it."""
@@ -96,18 +126,19 @@ def letter_triples(words: dict[str, int]) -> Counter:
 
 
 def plain_words(text: str) -> list[str]:
-    """Lower-case words; letters that stand alone in a row of four or more are joined."""
+    """Lower-case words; single characters in a row stay together, parted by spaces."""
     words = text.lower().split()
-    if b"\1\1\1\1" in bytes([len(w) if len(w) < 255 else 255 for w in words]):
+    if 1 in map(len, words):
         joined, row = [], []
-        for w in [*words, ""]:
-            if len(w) == 1:
+        for w in words:
+            if len(w) == 1 or len(w.strip(PUNCTUATION)) == 1:
                 row.append(w)
                 continue
-            joined += ["".join(row)] if len(row) > 3 else row
-            row = []
+            if row:
+                joined.append(" ".join(row))
+                row = []
             joined.append(w)
-        words = joined[:-1]
+        words = [*joined, " ".join(row)] if row else joined
     return words
 
 
@@ -127,6 +158,12 @@ class Signs(dict):
 
     def readings(self, word: str) -> set[str]:
         """The words that ``word`` may stand for. A sign at an edge may be a letter or not belong to the word."""
+        if " " in word:
+            letters = word.replace(" ", "")
+            if NUMBER.fullmatch(letters):
+                return set(word.split(" "))
+            whole = self.readings(letters)
+            return whole.union(*(self.model.words_within(w) for w in whole))
         core = EDGES.sub("", word)
         forms = {core}
         if DISGUISED.search(core):

@@ -22,8 +22,13 @@ def test_signs_at_the_edges(disguised, word):
 
 
 def test_letters_set_apart():
-    assert plain_words("so h o r r i b l e a b\nend") == ["so", "horribleab", "end"]
-    assert plain_words("a b c") == ["a", "b", "c"]
+    # Made-up mild words stand for abuse.
+    assert plain_words("so h o r r i b l e a b\nend") == ["so", "h o r r i b l e a b", "end"]
+    assert plain_words("a b c") == ["a b c"]
+    signs = Signs(CharacterModel.fit(["horrible", "silly", "you", "he", "is", "a", "a", "bad"] * 9), None)
+    for text, word in (("h o r r i b l e a b", "horrible"), ("he is a s i l l y", "silly"), ("y o u s 1 l l y!", "silly"), ("so b a d", "bad")):
+        assert word + "$" in signs.of(text)
+    assert signs.of("1 2 3") == {"1$", "2$", "3$"}
 
 
 def test_held_out_labels(spark, sf_mid):
