@@ -1,7 +1,8 @@
 """Removal of repeated lines by winnowing, in DataFrame operations only.
 
-A window is two neighbouring lines, or one line of at least ``long_line``
-characters. Each window selects the smallest of its line hashes as its fingerprint,
+A window is two neighbouring lines, or one line that has two words with letters or
+at least ``long_line`` characters. Shorter lines, such as "}" or "Yes.", say too
+little to count alone. Each window selects the smallest of its line hashes as its fingerprint,
 so equal windows are certain to share one. Windows whose fingerprint occurs only
 once drop out; the others look up the first place of the same window. Every later
 place is a match, and matches that touch are extended into runs of lines, which are
@@ -25,7 +26,7 @@ from cardwise.llm.tables import read_table, stored
 
 # Per text its lines with a word: number in the text, hash, and whether the line counts alone.
 LINES = r"""filter(transform(split(text, '\n'), (x, i) ->
-    named_struct('i', i, 'h', xxhash64(x), 'long', length(x) >= {long_line}, 'worded', x rlike '\\S')), x -> x.worded)"""
+    named_struct('i', i, 'h', xxhash64(x), 'long', length(x) >= {long_line} or x rlike '\\pL\\S*\\s+\\S*\\pL', 'worded', x rlike '\\S')), x -> x.worded)"""
 # Windows of a text: fingerprint, name, first and last line.
 WINDOWS = """concat(
     transform(filter(lines, x -> x.long), x -> named_struct('mark', x.h, 'name', xxhash64(x.h), 'a', x.i, 'b', x.i)),
@@ -33,7 +34,7 @@ WINDOWS = """concat(
         (x, y) -> named_struct('mark', least(x.h, y.h), 'name', xxhash64(x.h, y.h), 'a', x.i, 'b', y.i)))"""
 
 
-def repeated_runs(docs: DataFrame, long_line: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_runs(docs: DataFrame, long_line: int = 12, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Runs of lines that occur earlier: ``id, digest, runs`` per text, each run with its first and last line number."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     lines = texts.select("id", F.xxhash64("text").alias("digest"), F.expr(LINES.format(long_line=int(long_line))).alias("lines"))
@@ -53,7 +54,7 @@ def repeated_runs(docs: DataFrame, long_line: int = 40, id_col: str = "doc_id",
     return runs.groupBy("id", "digest").agg(F.collect_list(F.struct("a", "b")).alias("runs"))
 
 
-def remove_repeated_lines(docs: DataFrame, long_line: int = 40, id_col: str = "doc_id", text_col: str = "text",
+def remove_repeated_lines(docs: DataFrame, long_line: int = 12, id_col: str = "doc_id", text_col: str = "text",
                           removed_col: str | None = None) -> DataFrame:
     """``docs`` with later repeated runs of lines deleted from the text; ``removed_col`` adds the number of deleted lines."""
     runs = repeated_runs(docs, long_line, id_col, text_col).select(

@@ -1,4 +1,5 @@
 import os
+import re
 
 from cardwise.llm.linededup import remove_repeated_lines
 
@@ -10,7 +11,7 @@ def by_hand(rows, long_line):
     for i, text in sorted({r[:2] for r in rows if r[1] is not None}):
         lines = text.split("\n")
         worded = [k for k, x in enumerate(lines) if x.split()]
-        windows = [(k, k) for k in worded if len(lines[k]) >= long_line] + list(zip(worded, worded[1:]))
+        windows = [(k, k) for k in worded if len(lines[k]) >= long_line or re.search(r"[^\W\d_]\S*\s+\S*[^\W\d_]", lines[k])] + list(zip(worded, worded[1:]))
         gone = set()
         for a, b in sorted(windows):
             name = (lines[a],) if a == b else (lines[a], lines[b])
@@ -31,7 +32,7 @@ def test_runs_by_hand(spark):
     df = spark.createDataFrame([(i, t, "kept", 1) for i, t in rows], "doc_id long, text string, runs string, id int").repartition(5)
     got = remove_repeated_lines(df, removed_col="n")
     assert got.columns == ["doc_id", "text", "runs", "id", "n"]
-    assert sorted(((r.doc_id, r.text, r.n) for r in got.collect()), key=str) == by_hand(rows, 40)
+    assert sorted(((r.doc_id, r.text, r.n) for r in got.collect()), key=str) == by_hand(rows, 12)
     assert remove_repeated_lines(df.limit(0)).count() == 0
 
 
@@ -39,4 +40,10 @@ def test_real_documents(spark, sf_small):
     docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet")).select("doc_id", "text")
     rows = [tuple(r) for r in docs.collect()]
     got = remove_repeated_lines(docs, removed_col="n")
-    assert sorted(((r.doc_id, r.text, r.n) for r in got.collect()), key=str) == by_hand(rows, 40)
+    assert sorted(((r.doc_id, r.text, r.n) for r in got.collect()), key=str) == by_hand(rows, 12)
+
+
+def test_short_lines_between_others(spark):
+    rows = [(i, f"own {i} a\n{line}\nown {i} b") for i, line in enumerate(["All rights reserved.", "And so.", "}", "Chapter 2"] * 2)]
+    got = {r.doc_id: r.text.split("\n")[1:-1] for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(4, 8)] == [[], [], ["}"], ["Chapter 2"]]
