@@ -3,7 +3,7 @@
 Toxic documents go first, so that no later step learns from them. Repeated lines go
 before near-duplicates are compared, because shared boilerplate makes different
 documents look alike. Passages that several of the remaining documents share go
-last, and what is left is tokenized and packed.
+last, and what is left is tokenized and packed; the result holds the token ids.
 
 Every stage works on all that its predecessor kept. All but the last return the
 columns of ``documents``.
@@ -47,7 +47,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [

@@ -18,4 +18,6 @@ def test_stages_keep_columns_and_clean_documents(spark, sf_small):
 
 
 def test_run(spark, sf_small):
-    assert {"doc_id", "sequence_id", "offset", "length"} <= set(run(spark, sf_small).columns)
+    packed = run(spark, sf_small)
+    assert {"doc_id", "sequence_id", "offset", "length", "ids"} <= set(packed.columns)
+    assert packed.count() > 0 and packed.where("ids is null or size(ids) != length").count() == 0
