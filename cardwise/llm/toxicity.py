@@ -68,24 +68,29 @@ class CharacterModel:
 
     def restore(self, word: str) -> str:
         """The likeliest word behind a disguised one."""
-        paths = {"  ": (0.0, "")}
+        # Paths by their last two letters: cost, and the letters made as a chain from the last to the first.
+        paths = {"  ": (0.0, None)}
         for c in word:
             options = [(x, SIGN_COST) for x in STANDS_FOR.get(c, "")]
             if c.isalpha():
                 options.append((c, 0.0))
             drop = MARK_COST if c in MARKS else None
-            following: dict[str, tuple[float, str]] = {}
+            following: dict[str, tuple[float, tuple | None]] = {}
             for last, (cost, made) in paths.items():
                 for x, extra in options:
                     step = cost + extra + self.costs.get(last + x, self.unseen)
                     if step < following.get(last[1] + x, (math.inf,))[0]:
-                        following[last[1] + x] = (step, made + x)
+                        following[last[1] + x] = (step, (made, x))
                 # A stretched letter or a mark between letters may stand for nothing.
                 skip = drop if drop is not None else DROP_COST if any(x == last[1] for x, _ in options) else None if options else 2.0
                 if skip is not None and cost + skip < following.get(last, (math.inf,))[0]:
                     following[last] = (cost + skip, made)
             paths = following or paths
-        return min((cost + self.costs.get(last + " ", self.unseen), made) for last, (cost, made) in paths.items())[1]
+        made, letters = paths[min((cost + self.costs.get(last + " ", self.unseen), last) for last, (cost, _) in paths.items())[1]][1], []
+        while made:
+            made, x = made
+            letters.append(x)
+        return "".join(reversed(letters))
 
     def words_within(self, letters: str, longest: int = 40) -> set[str]:
         """Words that ``letters`` without borders may hold: those on paths that cost at most ``BORDER_MARGIN`` more than the best.
@@ -117,12 +122,17 @@ class CharacterModel:
 
 def letter_triples(words: dict[str, int]) -> Counter:
     """How often three letters follow each other in counted words, with two spaces before a word and one after it."""
-    triples = Counter()
-    for word, n in words.items():
-        marked = f"  {word} "
-        for i in range(len(word) + 1):
-            triples[marked[i:i + 3]] += n
-    return triples
+    if not words:
+        return Counter()
+    codes = np.frombuffer("".join(f"  {w} " for w in words).encode("utf-32-le"), "<u4").astype(np.int64)
+    sizes = np.array([len(w) + 3 for w in words])
+    begins = np.ones(len(codes), bool)  # the last two places of a word begin no triple
+    ends = np.cumsum(sizes)
+    begins[ends - 1] = begins[ends - 2] = False
+    at = np.flatnonzero(begins)
+    found, which = np.unique(codes[at] << 42 | codes[at + 1] << 21 | codes[at + 2], return_inverse=True)
+    counts = np.bincount(which, np.repeat(np.array(list(words.values())), sizes)[at]).astype(np.int64)
+    return Counter({chr(k >> 42) + chr(k >> 21 & 0x1FFFFF) + chr(k & 0x1FFFFF): n for k, n in zip(found.tolist(), counts.tolist(), strict=True)})
 
 
 def plain_words(text: str) -> list[str]:
@@ -167,9 +177,9 @@ class Signs(dict):
         core = EDGES.sub("", word)
         forms = {core}
         if DISGUISED.search(core):
-            forms.add(self.model.restore(core[:64]))
+            forms.add(self.model.restore(core))
         if not SIGNS.isdisjoint(word) and not NUMBER.fullmatch(word):
-            forms.update(self.model.restore(w[:64]) for w in {word, word.rstrip(PUNCTUATION), core} if not SIGNS.isdisjoint(w))
+            forms.update(self.model.restore(w) for w in {word, word.rstrip(PUNCTUATION), core} if not SIGNS.isdisjoint(w))
         return forms
 
     def of(self, text: str | None) -> set[str]:
@@ -226,7 +236,7 @@ def corpus_triples(docs: DataFrame, text_col: str = "text", most_words: int = 20
     def table(words: Counter) -> pa.RecordBatch:
         plain: Counter = Counter()
         for word, n in words.items():
-            if (core := EDGES.sub("", word)).isalpha():
+            if (core := word if word.isalpha() else EDGES.sub("", word)).isalpha():
                 plain[core] += n
         triples = letter_triples(plain)
         return pa.RecordBatch.from_arrays([pa.array(triples.keys(), pa.string()), pa.array(triples.values(), pa.int64())], ["triple", "n"])

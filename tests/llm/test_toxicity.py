@@ -6,7 +6,7 @@ import pytest
 from cardwise.llm.toxicity import CharacterModel, Signs, corpus_triples, fit_toxicity, learning_labels, plain_words, with_toxicity
 
 
-@pytest.mark.parametrize("disguised, word", [("h0rr1ble", "horrible"), ("hhhorrribllle", "horrible"), ("h.o.r.r.i.b.l.e", "horrible"),
+@pytest.mark.parametrize("disguised, word", [("h0rr1ble", "horrible"), ("hhhorrribllle", "horrible"), ("h.o.r.r.i.b.l.e", "horrible"), ("h" * 100 + "orrible", "horrible"),
                                              ("n@sty", "nasty"), ("na$ty", "nasty"), ("nasty", "nasty")])
 def test_restored_words(disguised, word):
     # Made-up mild words stand for abuse.
@@ -14,7 +14,7 @@ def test_restored_words(disguised, word):
 
 
 @pytest.mark.parametrize("disguised, word", [("$illy", "silly"), ("!nert", "inert"), ("@ngry,", "angry"), ("bra+", "brat"), ("ba$$", "bass"),
-                                             ("ba$$!", "bass"), ("inert!", "inert"), ("455", "455")])
+                                             ("ba$$!", "bass"), ("inert!", "inert"), ("455", "455"), ("s" * 100 + "illy", "silly")])
 def test_signs_at_the_edges(disguised, word):
     # Made-up mild words stand for abuse.
     readings = Signs(CharacterModel.fit(["silly", "inert", "angry", "brat", "bass"] * 3), None).readings(disguised)
