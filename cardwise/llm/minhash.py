@@ -207,7 +207,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, least_percen
                      pa.LargeListArray.from_arrays(pa.array(starts), pa.array(names.view(np.int64))).cast(pa.list_(pa.int64()))], ["id", "number", "blocks", "names"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    members = (groups.join(sizes, "root").select(F.col("node").alias("id"), number.alias("number"), "blocks").join(texts, "id")
+    # Groups grow with the corpus, so the plan is the same at every size.
+    members = (groups.join(sizes, "root").select(F.col("node").alias("id"), number.alias("number"), "blocks").join(texts.hint("merge"), "id")
                .select("id", "number", "blocks", "text").mapInArrow(sets, f"id {kind}, number long, blocks long, names array<long>"))
     met = in_blocks(members, F.col("blocks")).select("number", "one", "two", "id", "names")
 

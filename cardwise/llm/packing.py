@@ -19,9 +19,11 @@ other than the named ones are not read; an empty table gives no pieces.
 from __future__ import annotations
 
 import os
-import re
+import string
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,70 +34,121 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from cardwise.llm.tables import read_table, stored, tokenizer_file
+from cardwise.llm.textarrays import Texts, text_slices
 
-# A word of letters with ASCII signs after it: the tokenizer parts the two, so each is looked up alone.
-LETTERS_AND_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+LETTERS, SIGNS = (np.isin(np.arange(256), np.frombuffer(kind.encode(), np.uint8)) for kind in (string.ascii_letters, string.punctuation))
+LOWER = np.where(LETTERS, np.arange(256) | 0x20, np.arange(256)).astype(np.uint8)
 LENGTH_SHIFT = 1 << 44
 
 
+class SpacedTexts(Texts):
+    """Texts in parts that a vocabulary without white space encodes each by itself.
+
+    Parts end at spaces and line feeds; the vocabulary reads other white space itself.
+    ASCII letters and the signs after them are two parts. Behind other letters signs stay,
+    for some of these become a letter and a mark, which goes with the signs. Case doesn't
+    matter in ASCII letters, so such words are brought to lower case.
+    """
+
+    def __init__(self, texts: Texts):
+        super().__init__(texts.data.copy(), texts.bounds, texts.first)
+
+    @cached_property
+    def space(self) -> np.ndarray:
+        return (self.data == 0x20) | (self.data == 0x0A)
+
+    @cached_property
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends = super().words
+        letters, signs = (np.concatenate([[0], np.cumsum(kind[self.data])]) for kind in (LETTERS, SIGNS))
+        n_letters, n_signs = letters[ends] - letters[starts], signs[ends] - signs[starts]
+        cut = starts + n_letters
+        plain = (n_letters + n_signs == ends - starts) & (letters[cut] - letters[starts] == n_letters)
+        inside = np.flatnonzero(~self.space)[np.repeat(plain, ends - starts)]
+        self.data[inside] = LOWER[self.data[inside]]
+        two = np.flatnonzero(plain & (n_letters > 0) & (n_signs > 0))
+        return np.insert(starts, two + 1, cut[two]), np.insert(ends, two, cut[two])
+
+
 class WordTokenizer:
-    """Token ids of texts for a vocabulary that ignores white space; remembers up to ``memo_size`` words."""
+    """Token ids of texts for a vocabulary that ignores white space.
 
-    def __init__(self, path: str, memo_size: int = 500_000):
+    Each distinct word is encoded once by the library; texts are put together from the
+    remembered ids. Beyond ``memo_size`` words the memory starts anew.
+    """
+
+    def __init__(self, path: str, memo_size: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-        self.known_parts: dict[str, bytes] = {}
         self.memo_size = memo_size
-        if len(self.tokenizer.encode(" a \n b ", add_special_tokens=False).ids) != 2:
-            raise ValueError("the vocabulary keeps white space; words cannot be looked up one by one")
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        parts = {w: m.groups() if (m := LETTERS_AND_SIGNS.fullmatch(w)) and m[1].isalpha() else (w,) for w in words}
-        new = list({p for own in parts.values() for p in own}.difference(self.known_parts))
-        encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        merged = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(new, encoded, strict=True)}
-        old = self.known_parts
-        learned = {w: b"".join([merged[p] if p in merged else old[p] for p in own]) for w, own in parts.items()}
-        for known, more in ((self.known_parts, merged), (self.known, learned)):
-            if len(known) + len(more) <= self.memo_size:  # early words are the frequent ones
-                known.update(more)
-        return learned
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        words, known = text.replace("\n", " ").split(" "), self.known
-        learned = self._learn(new) if (new := set(words).difference(known)) else {}
-        return b"".join([known[w] if w in known else learned[w] for w in words])
+        self._forget()
+        if len(self.tokenizer.encode(" a \n B ", add_special_tokens=False).ids) != 2 or self._encode(["A"]) != self._encode(["a"]):
+            raise ValueError("the vocabulary keeps white space or case; words cannot be looked up one by one")
+
+    def _forget(self) -> None:
+        self.names = np.empty(0, np.uint64)  # hashes of known words in rising order, then where their ids lie
+        self.starts, self.lengths, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, texts: Texts, names: np.ndarray, words: np.ndarray) -> None:
+        """Remember the words with these numbers, in order of their ``names``."""
+        starts, ends = (edge[words] for edge in texts.words)
+        sizes = ends - starts + 1
+        until = np.cumsum(sizes)
+        letters = texts.data[np.minimum(np.repeat(starts - until + sizes, sizes) + np.arange(until[-1]), len(texts.data) - 1)]
+        letters[until - 1] = 0x20
+        encoded = self._encode(letters[:-1].tobytes().decode().split(" "))
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        at = np.searchsorted(self.names, names)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths, self.names = np.insert(self.lengths, at, lengths), np.insert(self.names, at, names)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum())])
+
+    def encode(self, texts: Texts, separator: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, each closed with the separator, and where each text's begin."""
+        _ = texts.words  # brings words to lower case before they are hashed
+        names, first, number = np.unique(texts.word_hashes, return_index=True, return_inverse=True)
+        if len(self.names) > self.memo_size:
+            self._forget()
+        at = np.searchsorted(self.names, names)
+        new = self.names[np.minimum(at, len(self.names) - 1)] != names if len(self.names) else np.ones(len(names), bool)
+        if new.any():
+            self._learn(texts, names[new], first[new])
+            at = np.searchsorted(self.names, names)
+        word = at[number]
+        lengths = self.lengths[word]
+        ends = np.cumsum(lengths)
+        ids = self.ids[np.repeat(self.starts[word] - ends + lengths, lengths) + np.arange(lengths.sum())]
+        bounds = np.concatenate([[0], ends])[texts.word_bounds]
+        return np.insert(ids, bounds[1:], separator), bounds + np.arange(len(bounds))
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, separator: int = 0,
                      id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """One row per piece; ``task`` and ``nth`` number the pieces of equal length."""
-    mark = int(separator).to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task = WordTokenizer(tokenizer_path), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            rows, ids = [], []
-            for k, text in enumerate(batch.column(1)):
-                tokens = tokenizer.encode(text.as_py()) + mark
-                for piece, at in enumerate(range(0, len(tokens), 4 * capacity)):
-                    part = tokens[at:at + 4 * capacity]
-                    length = len(part) // 4
-                    rows.append((k, piece, at // 4, length, zlib.crc32(part), task, seen[length]))
+        for batch, texts in ((b, t) for b in batches for t in text_slices(b.column(1))):
+            rows, pieces = [], []
+            ids, bounds = tokenizer.encode(SpacedTexts(texts), separator)
+            for k, (first, last) in enumerate(pairwise(bounds.tolist())):
+                for piece, at in enumerate(range(first, last, capacity)):
+                    part = ids[at:min(at + capacity, last)]
+                    length = len(part)
+                    rows.append((texts.first + k, piece, at - first, length, zlib.crc32(part), task, seen[length]))
                     seen[length] += 1
                     if with_ids:
-                        ids.append(np.frombuffer(part, "<u4").astype(np.int32))
+                        pieces.append(part.astype(np.int32))
             table = np.array(rows, np.int64).reshape(-1, 7)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(table[:, 0])), pa.array(table[:, 1].astype(np.int32)),
-                 *(pa.array(table[:, c]) for c in range(2, 7)), *([pa.array(ids, pa.list_(pa.int32()))] if with_ids else [])],
+                 *(pa.array(table[:, c]) for c in range(2, 7)), *([pa.array(pieces, pa.list_(pa.int32()))] if with_ids else [])],
                 [f.name for f in schema])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -3,15 +3,18 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cardwise.llm.packing import WordTokenizer, best_fit, pack_documents, plan_sequences
+from cardwise.llm.packing import SpacedTexts, WordTokenizer, best_fit, pack_documents, plan_sequences
 from cardwise.llm.tables import tokenizer_file
+from cardwise.llm.textarrays import text_slices
 
 PATH = tokenizer_file("word_bpe_49k.json")
 # Made-up texts with marks, rare white space and strings that look like special tokens.
-ODD = ["", " \n ", "It's 2 o'clock!!! don't", "éá. é", "Größe; ΣΑΣ. x y\x1cz", "a<|endoftext|>b <|startoftext|>", "́ ²x.", "word " * 5000, "İstanbul, ok."]
+ODD = ["", " \n ", "It's 2 o'clock!!! don't", "éá. é", "Größe; ΣΑΣ. x y\x1cz", "a<|endoftext|>b <|startoftext|>", "́ ²x.", "word " * 5000, "İstanbul, ok.",
+       "<|ENDOFTEXT|> A<|endoftext|> HE'LL 'Tis ROCK' n' 's S'S 3rd \x0b a\x0cb c\td\r\n E=MC2 (X) x--Y..."]
 
 
 def check_layout(rows, capacity):
@@ -27,10 +30,25 @@ def check_layout(rows, capacity):
     return len(by_sequence)
 
 
-def test_memo_equals_library():
-    library, own = Tokenizer.from_file(PATH), WordTokenizer(PATH, memo_size=10)
-    for text in ODD:
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+def same_as_library(texts, memo_size=500_000):
+    library, own = Tokenizer.from_file(PATH), WordTokenizer(PATH, memo_size)
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    for part in text_slices(pa.array(texts), 1 << 10):
+        ids, bounds = own.encode(SpacedTexts(part), 7)
+        for k in range(len(part)):
+            text = texts[part.first + k]
+            assert ids[bounds[k]:bounds[k + 1]].tolist() == [*expected[part.first + k].ids, 7], ascii(text)
+
+
+@pytest.mark.parametrize("memo_size", [3, 500_000])
+def test_memo_equals_library(memo_size):
+    same_as_library(ODD * 3, memo_size)
+
+
+def test_every_letter_before_signs():
+    """Some letters are normalised to a letter and a mark, which the vocabulary keeps with the signs."""
+    letters = [chr(c) for c in range(0x80, 0x20000) if chr(c).isalpha() and not 0x3400 <= c < 0xD7A4]
+    same_as_library([f"{c}, x{c}=! {c}x." for c in letters] + ["\u0924\u0930\u092b\u093c, \u0924\u0930\u095e,", "\u0130="])
 
 
 def test_pieces_hold_all_tokens(spark):
