@@ -38,15 +38,31 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SIGN_COST, DROP_COST, MARK_COST = 1.0, 0.5, 0.2
 BORDER_MARGIN = 6.0
 MARKS = set(".-_*~'")
-DISGUISED = re.compile(r"[^\W\d_].*[\d@$!+|.\-_*~].*[^\W\d_]|\d.*[^\W\d_]|[^\W\d_].*\d|(\w)\1\1")
-EDGES = re.compile(r"^[^\w@$]+|[^\w]+$")
+LETTER, BETWEEN, DIGIT, STRETCHED = map(re.compile, (r"[^\W\d_]", r"[@$!+|.\-_*~]", r"\d", r"(\w)\1\1"))
+BEFORE_WORD, AFTER_WORD = re.compile(r"[^\w@$]*+"), re.compile(r"\W*+")
 SIGNS = frozenset(STANDS_FOR)
 PUNCTUATION = ".,;:!?\"'()[]"
 # A plain number or price, which stands for itself.
-NUMBER = re.compile(r"[$+(\-]*\d[\d.,:/%\-]*[^\w@$]*")
+NUMBER = re.compile(r"[$+(\-]*+\d[\d.,:/%\-]*+[^\w@$]*+")
 PREFIXES = range(4, 9)
 
 
+def without_edges(word: str) -> str:
+    """``word`` without the signs around it. Like all patterns here it takes time in proportion to the word."""
+    first = BEFORE_WORD.match(word).end()
+    return word[first:len(word) - AFTER_WORD.match(word[:first - 1 if first else None:-1]).end()]
+
+
+def disguised(word: str) -> bool:
+    """Whether letters stand next to a digit or around a sign, or one is stretched."""
+    first = LETTER.search(word)
+    if first and not word.isalpha():
+        last = len(word) - LETTER.search(word[::-1]).end()
+        if DIGIT.search(word) or BETWEEN.search(word, first.end(), last):
+            return True
+    return STRETCHED.search(word) is not None
+
+
 @dataclass
 class CharacterModel:
     """Trigram costs of letters within words."""
@@ -174,9 +190,9 @@ class Signs(dict):
                 return set(word.split(" "))
             whole = self.readings(letters)
             return whole.union(*(self.model.words_within(w) for w in whole))
-        core = EDGES.sub("", word)
+        core = without_edges(word)
         forms = {core}
-        if DISGUISED.search(core):
+        if disguised(core):
             forms.add(self.model.restore(core))
         if not SIGNS.isdisjoint(word) and not NUMBER.fullmatch(word):
             forms.update(self.model.restore(w) for w in {word, word.rstrip(PUNCTUATION), core} if not SIGNS.isdisjoint(w))
@@ -236,7 +252,7 @@ def corpus_triples(docs: DataFrame, text_col: str = "text", most_words: int = 20
     def table(words: Counter) -> pa.RecordBatch:
         plain: Counter = Counter()
         for word, n in words.items():
-            if (core := word if word.isalpha() else EDGES.sub("", word)).isalpha():
+            if (core := word if word.isalpha() else without_edges(word)).isalpha():
                 plain[core] += n
         triples = letter_triples(plain)
         return pa.RecordBatch.from_arrays([pa.array(triples.keys(), pa.string()), pa.array(triples.values(), pa.int64())], ["triple", "n"])

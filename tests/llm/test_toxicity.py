@@ -1,23 +1,25 @@
 import os
+import time
 
 import numpy as np
 import pytest
 
-from cardwise.llm.toxicity import CharacterModel, Signs, corpus_triples, fit_toxicity, learning_labels, plain_words, with_toxicity
+from cardwise.llm.toxicity import (CharacterModel, Signs, corpus_triples, disguised, fit_toxicity, learning_labels, plain_words, with_toxicity,
+                                   without_edges)
 
 
-@pytest.mark.parametrize("disguised, word", [("h0rr1ble", "horrible"), ("hhhorrribllle", "horrible"), ("h.o.r.r.i.b.l.e", "horrible"), ("h" * 100 + "orrible", "horrible"),
+@pytest.mark.parametrize("written, word", [("h0rr1ble", "horrible"), ("hhhorrribllle", "horrible"), ("h.o.r.r.i.b.l.e", "horrible"), ("h" * 100 + "orrible", "horrible"),
                                              ("n@sty", "nasty"), ("na$ty", "nasty"), ("nasty", "nasty")])
-def test_restored_words(disguised, word):
+def test_restored_words(written, word):
     # Made-up mild words stand for abuse.
-    assert CharacterModel.fit(["horrible", "nasty", "noble", "history", "hero"] * 3).restore(disguised) == word
+    assert CharacterModel.fit(["horrible", "nasty", "noble", "history", "hero"] * 3).restore(written) == word
 
 
-@pytest.mark.parametrize("disguised, word", [("$illy", "silly"), ("!nert", "inert"), ("@ngry,", "angry"), ("bra+", "brat"), ("ba$$", "bass"),
+@pytest.mark.parametrize("written, word", [("$illy", "silly"), ("!nert", "inert"), ("@ngry,", "angry"), ("bra+", "brat"), ("ba$$", "bass"),
                                              ("ba$$!", "bass"), ("inert!", "inert"), ("455", "455"), ("s" * 100 + "illy", "silly")])
-def test_signs_at_the_edges(disguised, word):
+def test_signs_at_the_edges(written, word):
     # Made-up mild words stand for abuse.
-    readings = Signs(CharacterModel.fit(["silly", "inert", "angry", "brat", "bass"] * 3), None).readings(disguised)
+    readings = Signs(CharacterModel.fit(["silly", "inert", "angry", "brat", "bass"] * 3), None).readings(written)
     assert word in readings and (word != "455" or len(readings) == 1)
 
 
@@ -59,3 +61,15 @@ def test_letters_of_all_documents_count(spark):
     assert triples["  t"] == triples["two"] == triples["wo "] == 2 and triples["lab"] == 1 and "x1y" not in triples
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
     assert "lab" in fit_toxicity(docs, labels).characters.costs
+
+
+def test_long_words_take_little_time():
+    """Lines of scripts without spaces are one word each."""
+    model = CharacterModel.fit(["abc", "bca"])
+    signs = Signs(model, None)
+    start = time.process_time()
+    for word in ("ab" * 500_000, "\u4e2d\u6587" * 100_000, "a" + "!" * 500_000 + "a", "1" + "," * 500_000 + "a", "." * 500_000 + "x"):
+        plain = without_edges(word)
+        assert disguised(plain) == bool(set("!,.") & set(plain) or "1" in plain)
+        assert signs.readings(word)
+    assert time.process_time() - start < 30
