@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.functions.features import RAW_FEATURES, feature_columns
-from cardwise.operators import metrics, models, splits
+from cardwise.operators import isotonic, metrics, models, splits
 from cardwise.operators.models import FittedModel
-from cardwise.operators.rank import ordered_positions
-from cardwise.operators.scoring import conformal_set
+from cardwise.operators.scoring import conformal_set, piecewise_linear
 from cardwise.operators.splits import TimeCuts
 from cardwise.plans.inputs import joined, labelled_scores, time_cuts
 from cardwise.session import scratch_path
@@ -204,9 +203,7 @@ def calibrate_model(spark: SparkSession, data_dir: str, method: str = "isotonic"
     scored, _ = raw_scores(spark, data_dir, model_path)
     cal, val = (scored.where(F.col("split") == s).select("p", "y") for s in ("calibration", "validation"))
     if method == "isotonic":
-        _, iso = models.isotonic_fit(cal)
-        applied = iso.transform(val.withColumnRenamed("p", "raw_score")).withColumnRenamed("raw_score", "p").withColumnRenamed(
-            "prediction", "q")
+        applied = val.withColumn("q", piecewise_linear(F.col("p"), isotonic.knots(isotonic.isotonic_fit(cal)[1])))
     elif method == "platt":
         ab = models.platt_fit(cal).collect()[0]
         applied = val.withColumn("q", F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(ab["slope"]) * F.col("p") + F.lit(ab["intercept"])))))
@@ -257,8 +254,7 @@ def isotonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-decreasing least-squares map from logged raw scores to labels."""
     s = labelled_scores(spark, data_dir, columns=["fraud_probability"]).select(
         F.col("fraud_probability").alias("p"), "y")
-    fitted, _ = models.isotonic_fit(s)
-    return fitted
+    return isotonic.isotonic_fit(s)[0]
 
 
 def platt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,21 +264,21 @@ def platt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.platt_fit(s)
 
 
-def global_attribution(spark: SparkSession, data_dir: str, top_k: int = 20, samples_per_row: int = 16,
+def global_attribution(spark: SparkSession, data_dir: str, top_k: int = 20, background_rows: int = 8,
                        model_path: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Rank raw features by mean |Shapley value| of the model's fraud
-    probability over all validation rows, each against rows drawn from all of
-    them (sampled permutations); saves the ranking as JSON."""
+    probability over all validation rows, each against the same
+    ``background_rows`` training rows, taken by hashed id; saves the ranking as JSON."""
     frame = split_features(spark, data_dir)
     if model_path:
         model = FittedModel.load(spark, model_path)
     else:
         frame = frame.persist()
         model = models.fit_logistic(frame.where(F.col("split") == "train"))
-    valid = frame.where(F.col("split") == "validation")
-    raw = ordered_positions(valid.select("TransactionID", *[F.col(f"raw_{c}").alias(c) for c in RAW_FEATURES]),
-                            splits.TIME_ORDER, position_col="row_id")
-    ranked = models.global_importance(models.sampled_shapley(model, raw, raw, samples_per_row), top_k)
+    raw = [F.col(f"raw_{c}").alias(c) for c in RAW_FEATURES]
+    background = frame.where(F.col("split") == "train").orderBy(F.xxhash64("TransactionID"), "TransactionID").limit(background_rows).select(*raw).collect()
+    explained = frame.where(F.col("split") == "validation").select(F.col("TransactionID").alias("row_id"), *raw)
+    ranked = models.global_importance(models.shapley_values(model, explained, background), top_k)
     path = os.path.join(output_dir or scratch_path(spark, "attribution"), "attribution_summary")
     write_report_json(ranked, path)
     frame.unpersist()

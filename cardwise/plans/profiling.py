@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.operators import profile
-from cardwise.plans.inputs import joined, tables
+from cardwise.operators.daily import DailyProfile
+from cardwise.plans.inputs import joined, tables, transactions
 from cardwise.session import scratch_path
 from cardwise.sources.sinks import write_csv_table, write_report_json
 
@@ -103,3 +104,14 @@ def data_profile(spark: SparkSession, data_dir: str, output_dir: str | None = No
     write_report_json(report, os.path.join(output_dir, "summary"))
     j.unpersist()
     return spark.read.schema(report.schema).json(os.path.join(output_dir, "summary"))
+
+
+def rolling_profile(spark: SparkSession, data_dir: str, days: int = 28, store_dir: str | None = None) -> DataFrame:
+    """Volume, fraud rate, active cards and amounts of the last ``days`` days, day by day.
+
+    With ``store_dir`` the summaries stay there, and the next run reads only the
+    transactions of days that are not in it yet.
+    """
+    daily = DailyProfile(store_dir or scratch_path(spark, "daily-profile"))
+    daily.add_days(transactions(spark, data_dir).select("TransactionDT", "isFraud", "card1", "TransactionAmt"))
+    return daily.rolling(spark, days)

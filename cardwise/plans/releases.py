@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.functions.features import feature_columns, reason_codes
-from cardwise.operators import metrics, models, scoring
+from cardwise.operators import isotonic, metrics, models, scoring
 from cardwise.operators.models import FittedModel
 from cardwise.plans.evaluation import LIMITS, threshold_report
 from cardwise.plans.inputs import joined, tables, time_cuts
@@ -58,8 +58,7 @@ def release_model(spark: SparkSession, data_dir: str, release_dir: str | None =
     release_dir = release_dir or default_release_dir(spark, data_dir)
     scored, model = raw_scores(spark, data_dir)
     calibration, validation = (scored.where(F.col("split") == s).select("p", "y") for s in ("calibration", "validation"))
-    _, isotonic = models.isotonic_fit(calibration)
-    knots = sorted(zip(map(float, isotonic.boundaries), map(float, isotonic.predictions), strict=True))
+    knots = isotonic.knots(isotonic.isotonic_fit(calibration)[1])
     threshold = float(models.conformal_threshold(calibration, alpha=alpha).first().threshold)
     model.save(spark, os.path.join(release_dir, "model"), {"model_version": MODEL_VERSION})
     spark.createDataFrame(knots, "raw_score double, calibrated_score double").write.mode("overwrite").parquet(os.path.join(release_dir, "calibrator"))

@@ -129,3 +129,17 @@ def monitor_stream(spark: SparkSession, data_dir: str, interval_seconds: int | N
     configure(spark)
     monitor = ReviewRateMonitor(scratch_path(spark, "monitor-stream"))
     return monitor.run(spark, table_path(data_dir, "decision_log"), interval_seconds)
+
+
+def delayed_label_release(spark: SparkSession, data_dir: str, delay_seconds: int = 30, root: str | None = None) -> DataFrame:
+    """Fraud labels of replayed transactions, each sent once its delay has passed.
+
+    The transaction topic is the clock: a label is due ``delay_seconds`` after the first
+    valid message of its transaction. Labels that aren't due wait for the next run with
+    the same ``root``.
+    """
+    from cardwise.plans.inputs import transactions
+    from cardwise.streaming.labels import LabelRelease
+
+    release = LabelRelease(root or scratch_path(spark, "label-release"), transactions(spark, data_dir), delay_seconds)
+    return release.run(spark, table_path(data_dir, "txn_messages"))

@@ -121,6 +121,12 @@ DECISION_POLICIES_SCHEMA = T.StructType([
     T.StructField("valid_from", T.TimestampType()),
 ])
 
+POLICY_SWITCHES_SCHEMA = T.StructType([
+    T.StructField("switch_id", T.LongType()),
+    T.StructField("switched_at", T.TimestampType()),
+    T.StructField("version", T.StringType()),
+])
+
 SCHEMAS = {
     "card_txn": CARD_TXN_SCHEMA,
     "card_identity": CARD_IDENTITY_SCHEMA,
@@ -131,6 +137,7 @@ SCHEMAS = {
     "model_terms": MODEL_TERMS_SCHEMA,
     "calibration_knots": CALIBRATION_KNOTS_SCHEMA,
     "decision_policies": DECISION_POLICIES_SCHEMA,
+    "policy_switches": POLICY_SWITCHES_SCHEMA,
 }
 
 REQUIRED_TRANSACTION_COLUMNS = ["TransactionID", "TransactionDT", "TransactionAmt", "ProductCD", "isFraud"]

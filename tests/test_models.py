@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cardwise.functions.features import CATEGORICAL, NUMERIC_FEATURES
-from cardwise.operators import models
+from cardwise.functions.features import CATEGORICAL, NUMERIC_FEATURES, RAW_FEATURES, RAW_TYPES, feature_columns
+from cardwise.operators import isotonic, models
 from cardwise.plans import modelling
 from cardwise.plans.inputs import labelled_scores
 from cardwise.plans.sql import statement
@@ -98,20 +99,45 @@ def test_train_logistic_matches_newton(spark, sf_small):
         assert abs(r.weight - want[key]) <= max(0.01, 0.05 * abs(want[key])), (key, r.weight, want[key])
 
 
-def test_shapley_values_add_up(spark, sf_small):
+def test_shapley_values_equal_all_orders_and_add_up(spark, sf_small):
     frame = modelling.split_features(spark, sf_small)
     model = models.fit_logistic(frame.where(F.col("split") == "train"))
-    from cardwise.functions.features import RAW_FEATURES, feature_columns
-    raw = frame.where(F.col("split") == "validation").select(
-        F.monotonically_increasing_id().alias("row_id"), *[F.col(f"raw_{c}").alias(c) for c in RAW_FEATURES])
-    raw = spark.createDataFrame(raw.toPandas().head(6).assign(row_id=range(6)))
-    explain, background = raw.where("row_id < 3"), raw.where("row_id >= 3").withColumn("row_id", F.col("row_id") - 3)
-    phi = models.sampled_shapley(model, explain, background, samples_per_row=32).toPandas()
-    px = model.predict(explain.select("row_id", *feature_columns(explain))).toPandas().set_index("row_id")["p"]
-    pb = model.predict(background.select("row_id", *feature_columns(background))).toPandas().set_index("row_id")["p"]
-    # With 32 samples over 3 background rows each row's values add up to f(x) minus the
-    # mean background prediction over the sampled pairs; the pairing is uniform enough
-    # that the sum stays within the spread of the background predictions.
-    for rid, part in phi.groupby("x_id"):
-        total = part["phi"].sum()
-        assert pb.min() - 1e-9 <= px[rid] - total <= pb.max() + 1e-9
+    rows = frame.where(F.col("split") == "validation").orderBy("TransactionID").limit(5).select(
+        *[F.col(f"raw_{c}").cast(RAW_TYPES[c]).alias(c) for c in RAW_FEATURES]).collect()
+    explained, background = rows[:3], rows[3:]
+    schema = T.StructType([T.StructField("row_id", T.IntegerType()), *(T.StructField(c, RAW_TYPES[c]) for c in RAW_FEATURES)])
+    phi = models.shapley_values(model, spark.createDataFrame([(i, *r) for i, r in enumerate(explained)], schema), background).toPandas()
+    phi = phi.pivot(index="x_id", columns="feature", values="phi")[RAW_FEATURES].to_numpy()
+
+    # Every coalition through the fitted pipeline itself.
+    n = len(RAW_FEATURES)
+    mixed = [(x * 512 + b * 256 + s, *(explained[x][i] if s >> i & 1 else background[b][i] for i in range(n)))
+             for x in range(3) for b in range(2) for s in range(256)]
+    states = spark.createDataFrame(mixed, schema)
+    worth = model.predict(states.select("row_id", *feature_columns(states))).toPandas().sort_values("row_id")["p"].to_numpy().reshape(3, 2, 256).mean(axis=1)
+    for x in range(3):
+        assert abs(phi[x].sum() - (worth[x, 255] - worth[x, 0])) < 1e-9
+        for i in range(n):
+            gains = [[worth[x, s | 1 << i] - worth[x, s] for s in range(256) if not s >> i & 1 and s.bit_count() == k] for k in range(n)]
+            assert abs(phi[x, i] - np.mean([np.mean(g) for g in gains])) < 1e-9
+
+
+@pytest.mark.parametrize("few_blocks", [0, 10**6])
+@pytest.mark.parametrize("slope", [-1.0, 0.0, 0.2, 1.0])
+def test_isotonic_fit_of_random_rows(spark, slope, few_blocks):
+    """Falling, flat and rising labels, pooled range by range and at once."""
+    rng = np.random.default_rng(8)
+    p = rng.random(20_000).round(4)
+    y = (rng.random(20_000) < 0.5 + slope * (p - 0.5)).astype(int) if abs(slope) < 1 else (slope * (p - 0.5) > 0).astype(int)
+    fit, blocks = isotonic.isotonic_fit(spark.createDataFrame(pd.DataFrame({"p": p, "y": y})), few_blocks=few_blocks)
+    h = pd.DataFrame({"p": p, "y": y}).groupby("p").agg(w=("y", "size"), m=("y", "mean")).reset_index()
+    want, got = _pava(h["p"], h["m"], h["w"]), fit.toPandas()
+    assert len(got) == len(h) and got["weight"].sum() == 20_000
+    assert max(abs(r.fitted - want[r.raw_score]) for r in got.itertuples()) < 1e-9
+    corners = isotonic.knots(blocks)
+    assert np.abs(np.interp(got["raw_score"], *zip(*corners, strict=True)) - got["fitted"]).max() < 1e-9
+
+
+def test_isotonic_fit_of_nothing(spark):
+    fit, blocks = isotonic.isotonic_fit(spark.createDataFrame([(None, 1), (0.5, None)], "p double, y int"))
+    assert fit.count() == 0 and isotonic.knots(blocks) == []
