@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.operators import events, monitoring
-from cardwise.operators.store import newest
 from cardwise.sources.tables import DECISION_LOG_SCHEMA, MESSAGE_SCHEMA
 from cardwise.streaming.io import BatchLog, KeyedStore, Topic, sub, topic_stream, use_rocksdb_state
+from cardwise.streaming.slices import SlicedStore
 
 LABEL_TOPIC = "fraud-labels"
 
@@ -135,16 +135,16 @@ class ReviewRateMonitor:
     """Each micro-batch: upsert the changed decisions into the monitor's store,
     take the newest rows of the store, recompute the review rate, and save and
     publish an alert when it reaches reference x multiplier. A retry that moves
-    an event back in time frees its place for the row that it had pushed out."""
+    an event back in time frees its place for the row that it had pushed out.
+    The store is cut by time, so a batch reads the newest slices only."""
     root: str
     reference_review_rate: float = 0.10
     threshold_multiplier: float = 2.0
     limit: int = 500
-    compact_every: int = 100
 
     @property
-    def store(self) -> KeyedStore:
-        return KeyedStore(sub(self.root, "decision_store"), ["event_id"], ["batch_id"])
+    def store(self) -> SlicedStore:
+        return SlicedStore(sub(self.root, "decision_slices"), "event_id", "scored_at", _monitored_schema())
 
     @property
     def alerts(self) -> KeyedStore:
@@ -156,15 +156,11 @@ class ReviewRateMonitor:
 
     def current_alert(self, spark: SparkSession) -> DataFrame:
         """The alert, if any, over the newest rows of the store."""
-        view = self.store.view(spark, _monitored_schema())
-        top = newest(view, [F.col("scored_at").desc(), F.col("event_id").desc()], self.limit, position_col=None)
-        return monitoring.review_rate_alert(top, self.reference_review_rate, self.threshold_multiplier)
+        return monitoring.review_rate_alert(self.store.newest(spark, self.limit), self.reference_review_rate, self.threshold_multiplier)
 
     def process_batch(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        self.store.write(changed.select("event_id", "scored_at", "decision"), batch_id)
-        if batch_id % self.compact_every == self.compact_every - 1:
-            self.store.compact(spark)
+        self.store.write(changed, batch_id)
         alert = self.current_alert(spark).withColumn(
             "metadata", F.to_json(F.struct("reference_review_rate", "current_review_rate"))).persist()
         self.alerts.write(alert.select("alert_id", "created_at", "severity", "alert_type", "message", "metadata"), batch_id)
@@ -177,8 +173,8 @@ class ReviewRateMonitor:
         use_rocksdb_state(spark)
         log = topic_stream(spark, source, DECISION_LOG_SCHEMA, max_files_per_trigger)
         latest = log.groupBy("event_id").agg(
-            F.max_by(F.struct("scored_at", "decision"), F.struct("batch_id", "scored_at")).alias("_r")).select(
-            "event_id", "_r.scored_at", "_r.decision")
+            F.max_by(F.struct("scored_at", "decision"), F.struct("batch_id", "scored_at")).alias("_r"),
+            F.collect_set(self.store.slice_of("scored_at")).alias("slices")).select("event_id", "_r.scored_at", "_r.decision", "slices")
         writer = (latest.writeStream.outputMode("update").foreachBatch(self.process_batch)
                   .option("checkpointLocation", sub(self.root, "checkpoint")))
         writer = writer.trigger(processingTime=f"{interval_seconds} seconds") if interval_seconds else writer.trigger(availableNow=True)

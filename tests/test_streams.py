@@ -1,6 +1,9 @@
 """Streaming jobs against their batch definitions."""
 
+import datetime
+
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwise.operators.events import event_fields, first_delivery, validate_transaction_messages
 from cardwise.plans import events, streams
@@ -80,7 +83,7 @@ def test_bounded_runs_store_exactly_as_many_and_go_on(spark, sf_small, tmp_path)
 
 
 def test_monitor_takes_back_rows_pushed_out_by_a_backdated_retry(spark, tmp_path):
-    import datetime
+
 
     from cardwise.sources.tables import DECISION_LOG_SCHEMA
     from cardwise.streaming.stateful import ReviewRateMonitor
@@ -96,6 +99,31 @@ def test_monitor_takes_back_rows_pushed_out_by_a_backdated_retry(spark, tmp_path
         assert [r.current_review_rate for r in alert] == [[0.5], [1.0]][k]
 
 
+def test_newest_rows_come_from_the_newest_slices(spark, tmp_path):
+    """Random decisions that move in time, against the same log read as a whole."""
+    import random
+
+    from cardwise.streaming.slices import SlicedStore
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("at", T.TimestampType()), T.StructField("v", T.LongType())])
+    store, rng, current, been = SlicedStore(f"{tmp_path}/store", "k", "at", schema), random.Random(6), {}, {}
+    for batch in range(5):
+        changed = {}
+        for k in rng.sample(range(60), 25):
+            hour = rng.randrange(40)
+            been.setdefault(k, set()).add(hour)
+            changed[k] = current[k] = (k, datetime.datetime(2026, 7, 1 + hour // 24, hour % 24, rng.randrange(60)), batch)
+        rows = spark.createDataFrame([(*r, [int(datetime.datetime(2026, 7, 1, tzinfo=datetime.UTC).timestamp()) // 3600 + h for h in been[r[0]]])
+                                      for r in changed.values()], T.StructType([*schema.fields, T.StructField("slices", T.ArrayType(T.LongType()))]))
+        for _ in range(2 if batch == 3 else 1):  # a repeated batch changes nothing
+            store.write(rows, batch)
+        for limit in (1, 7, 100):
+            want = sorted(current.values(), key=lambda r: (r[1], r[0]), reverse=True)[:limit]
+            assert sorted(map(tuple, store.newest(spark, limit).collect())) == sorted(want)
+    found = store.newest(spark, 3)
+    assert len({f.split("slice=")[1].split("/")[0] for f in found.inputFiles()}) <= 4 < len(store.slices(spark))
+
+
 def test_store_compaction_keeps_the_view(spark, sf_small):
     import tempfile
 
