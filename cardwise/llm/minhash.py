@@ -21,6 +21,7 @@ repeat an id belong together; other columns are not read; an empty table gives n
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from itertools import chain
 from math import comb
@@ -38,6 +39,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 SMALL_LIST = 16
 BLOCK_ROWS, BLOCK_SHINGLES = 2048, 1 << 20
+PLACES, CHUNK_PLACES = 1 << 27, 1 << 20
 
 
 def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,24 +194,50 @@ def candidate_links(marked: DataFrame, matches: int, least_percent: int) -> Data
             .mapInArrow(run, f"a {kind}, b {kind}").where("a != b").distinct())
 
 
+def place_of(id_col: str) -> F.Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(PLACES))
+
+
+def id_places(ids: DataFrame) -> np.ndarray:
+    """One bit for every place that some id falls on, 16 MB for any number of ids.
+
+    Texts whose place is free need no second look. Others may share a place by chance;
+    a join by id sorts these out.
+    """
+
+    def packed(places: pa.Table) -> pa.Table:
+        bits = np.zeros(CHUNK_PLACES, bool)
+        bits[places["place"].to_numpy() % CHUNK_PLACES] = True
+        return pa.table({"chunk": places["chunk"][:1], "bits": pa.array([zlib.compress(np.packbits(bits, bitorder="little").tobytes(), 1)], pa.binary())})
+
+    places = ids.select(place_of(ids.columns[0]).alias("place")).distinct().withColumn("chunk", F.floor(F.col("place") / CHUNK_PLACES))
+    found = np.zeros(PLACES // 8, np.uint8)
+    for row in places.groupBy("chunk").applyInArrow(packed, "chunk long, bits binary").collect():
+        found[row.chunk * CHUNK_PLACES // 8:(row.chunk + 1) * CHUNK_PLACES // 8] = np.frombuffer(zlib.decompress(row.bits), np.uint8)
+    return found
+
+
 def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, least_percent: int, id_col: str, text_col: str) -> DataFrame:
     """Links ``a, b`` that join all texts of a group whose full sets are similar enough; ``groups`` has ``node, root, n``."""
     kind = groups.schema["node"].dataType.simpleString()
     sizes = groups.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
     number = F.xxhash64("root")  # groups that share a number are compared together, which adds no link
 
+    wanted = docs.sparkSession.sparkContext.broadcast(id_places(groups.select("node")))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(3)):
+            place = batch.column(1).to_numpy()
+            own = batch.filter(pa.array(wanted.value[place >> 3] >> (place & 7) & 1 == 1))
+            for texts in text_slices(own.column(2)):
                 names, starts = shingle_sets(texts, words)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(k).slice(texts.first, len(texts)) for k in range(3)),
-                     pa.LargeListArray.from_arrays(pa.array(starts), pa.array(names.view(np.int64))).cast(pa.list_(pa.int64()))], ["id", "number", "blocks", "names"])
+                    [own.column(0).slice(texts.first, len(texts)), pa.LargeListArray.from_arrays(pa.array(starts), pa.array(names.view(np.int64))).cast(pa.list_(pa.int64()))],
+                    ["id", "names"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    # Groups grow with the corpus, so the plan is the same at every size.
-    members = (groups.join(sizes, "root").select(F.col("node").alias("id"), number.alias("number"), "blocks").join(texts.hint("merge"), "id")
-               .select("id", "number", "blocks", "text").mapInArrow(sets, f"id {kind}, number long, blocks long, names array<long>"))
+    texts = docs.select(F.col(id_col).alias("id"), place_of(id_col).alias("place"), F.col(text_col).cast("string").alias("text"))
+    members = (groups.join(sizes, "root").select(F.col("node").alias("id"), number.alias("number"), "blocks")
+               .join(texts.mapInArrow(sets, f"id {kind}, names array<long>"), "id"))
     met = in_blocks(members, F.col("blocks")).select("number", "one", "two", "id", "names")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
