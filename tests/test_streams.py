@@ -83,8 +83,6 @@ def test_bounded_runs_store_exactly_as_many_and_go_on(spark, sf_small, tmp_path)
 
 
 def test_monitor_takes_back_rows_pushed_out_by_a_backdated_retry(spark, tmp_path):
-
-
     from cardwise.sources.tables import DECISION_LOG_SCHEMA
     from cardwise.streaming.stateful import ReviewRateMonitor
 
