@@ -1,10 +1,12 @@
-"""Checks of what was decided: against the policy in force, and in money."""
+"""Checks of what was served and decided: the scores, the policy in force, and the money."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwise.functions.common import missing_to_null
+from cardwise.functions.features import CATEGORICAL, RAW_FEATURES, feature_columns
 from cardwise.operators import scoring
 from cardwise.plans.inputs import joined, prediction_store, tables
 
@@ -59,3 +61,48 @@ def fraud_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
         amount(fraud & decision.isin("review", "block")).alias("stopped_amount"), amount((F.col("y") == 0) & (decision == "block")).alias("turned_away_amount"))
     measures = ("transactions", "frauds", "lost_amount", "stopped_amount", "turned_away_amount")
     return finest.cube(*LOSS_DIMENSIONS).agg(*(F.sum(m).alias(m) for m in measures))
+
+
+# In the order in which changed features are listed.
+SENT_FEATURES = ("TransactionAmt", "TransactionDT", "ProductCD", "card1", "addr1", "P_emaildomain", "DeviceType", "id_31")
+
+
+def _probability_by_version(terms_table: DataFrame) -> Column:
+    """Fraud probability under the model that ``model_version`` names; null for one without terms."""
+    versions = [r.model_version for r in terms_table.select("model_version").distinct().collect()]
+    probability = F.lit(None).cast("double")
+    for version in sorted(versions):
+        by_this = scoring.logistic_probability(scoring.load_model_terms(terms_table, version))
+        probability = F.when(F.col("model_version") == version, by_this).otherwise(probability)
+    return probability
+
+
+def audit_served_scores(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
+    """Every answer of the scoring service, recomputed from what it was sent and from the raw tables.
+
+    An answer that isn't ``reproducible`` from the features sent points to a fault in
+    the service; ``changed_features`` names those that were sent with another value than
+    the raw tables hold, which makes the served and the offline score differ.
+    """
+    requests, terms = tables(spark, data_dir, "score_requests", "model_terms")
+    probability = _probability_by_version(terms)
+    raw = joined(spark, data_dir).select("TransactionID", F.struct(*RAW_FEATURES).alias("stored"))
+    known = requests.join(raw, requests["transaction_id"] == raw["TransactionID"], "left")
+
+    def scored(rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with the probability of the raw features that they carry now, as ``name``."""
+        others = [c for c in rows.columns if c not in RAW_FEATURES]
+        return rows.select(*others, *feature_columns(rows)).select(*others, probability.alias(name))
+
+    def value(side: str, name: str) -> Column:
+        c = F.col(f"{side}.{name}")
+        return c if name in CATEGORICAL else missing_to_null(c.cast("double"))
+
+    changed = F.array_compact(F.array(*(F.when(~value("sent", c).eqNullSafe(value("stored", c)), F.lit(c)) for c in SENT_FEATURES)))
+    rows = scored(known.withColumn("sent", F.struct(*RAW_FEATURES)), "recomputed_probability")
+    rows = scored(rows.select("*", "stored.*"), "offline_probability")
+    found = F.col("TransactionID").isNotNull()
+    return rows.select(
+        "request_id", "recomputed_probability", F.when(found, F.col("offline_probability")).alias("offline_probability"),
+        F.coalesce(F.abs(F.col("fraud_probability") - F.col("recomputed_probability")) <= tolerance, F.lit(False)).alias("reproducible"),
+        F.when(found, changed).alias("changed_features"))

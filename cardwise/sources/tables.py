@@ -127,6 +127,22 @@ POLICY_SWITCHES_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
 ])
 
+SCORE_REQUESTS_SCHEMA = T.StructType([
+    T.StructField("request_id", T.StringType()),
+    T.StructField("transaction_id", T.LongType()),
+    T.StructField("scored_at", T.TimestampType()),
+    T.StructField("model_version", T.StringType()),
+    T.StructField("TransactionAmt", T.DoubleType()),
+    T.StructField("TransactionDT", T.DoubleType()),
+    T.StructField("ProductCD", T.StringType()),
+    T.StructField("card1", T.LongType()),
+    T.StructField("addr1", T.DoubleType()),
+    T.StructField("P_emaildomain", T.StringType()),
+    T.StructField("DeviceType", T.StringType()),
+    T.StructField("id_31", T.StringType()),
+    T.StructField("fraud_probability", T.DoubleType()),
+])
+
 SCHEMAS = {
     "card_txn": CARD_TXN_SCHEMA,
     "card_identity": CARD_IDENTITY_SCHEMA,
@@ -138,6 +154,7 @@ SCHEMAS = {
     "calibration_knots": CALIBRATION_KNOTS_SCHEMA,
     "decision_policies": DECISION_POLICIES_SCHEMA,
     "policy_switches": POLICY_SWITCHES_SCHEMA,
+    "score_requests": SCORE_REQUESTS_SCHEMA,
 }
 
 REQUIRED_TRANSACTION_COLUMNS = ["TransactionID", "TransactionDT", "TransactionAmt", "ProductCD", "isFraud"]

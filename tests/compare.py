@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql.types import IntegralType
 
 TABLES = ["card_txn", "card_identity", "txn_messages", "label_messages", "decision_log", "alert_log",
-          "model_terms", "calibration_knots", "decision_policies", "policy_switches", "embeddings"]
+          "model_terms", "calibration_knots", "decision_policies", "policy_switches", "score_requests", "embeddings"]
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:

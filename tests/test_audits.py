@@ -12,7 +12,7 @@ from cardwise.session import scratch_path
 from tests.compare import assert_same
 
 
-@pytest.mark.parametrize("job", [audits.policy_compliance_audit, audits.fraud_loss_report])
+@pytest.mark.parametrize("job", [audits.policy_compliance_audit, audits.fraud_loss_report, audits.audit_served_scores])
 def test_audit_matches_statement(spark, sf_mid, odd_dir, job):
     for data_dir in (sf_mid, odd_dir):
         assert_same(job(spark, data_dir), statement(job.__name__), data_dir, abs_=1e-6)
