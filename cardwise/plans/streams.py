@@ -143,3 +143,12 @@ def delayed_label_release(spark: SparkSession, data_dir: str, delay_seconds: int
 
     release = LabelRelease(root or scratch_path(spark, "label-release"), transactions(spark, data_dir), delay_seconds)
     return release.run(spark, table_path(data_dir, "txn_messages"))
+
+
+def card_burst_stream(spark: SparkSession, data_dir: str, gap_seconds: int = 600, root: str | None = None) -> DataFrame:
+    """Bursts of payments per card from the transaction topic as a stream; another
+    run with the same ``root`` reads only what is new."""
+    from cardwise.streaming.bursts import CardBursts
+
+    configure(spark)
+    return CardBursts(root or scratch_path(spark, "card-bursts"), gap_seconds).run(spark, table_path(data_dir, "txn_messages"))
