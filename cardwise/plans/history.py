@@ -24,15 +24,19 @@ def card_velocity(txn: DataFrame) -> DataFrame:
     by_day = rows.groupBy("card1", "day").agg(F.count(F.lit(1)).alias("n"), F.max("TransactionDT").alias("last"))
     before = Window.partitionBy("card1").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     older = by_day.select("card1", "day", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("older"), F.max("last").over(before).alias("last"))
-    both = rows.withColumn("own", F.lit(True)).unionByName(rows.withColumns({"day": F.col("day") + 1, "own": F.lit(False)}))
-    past = Window.partitionBy("card1", "day").orderBy("TransactionDT")
-    recent, today = past.rangeBetween(-DAY, -1), past.rangeBetween(Window.unboundedPreceding, -1)
-    own = F.when(F.col("own"), F.col("TransactionDT"))
-    seen = both.select("*", F.count(F.lit(1)).over(recent).alias("card_count_24h"),
-                       F.coalesce(F.sum("TransactionAmt").over(recent), F.lit(0.0)).alias("card_amount_24h"),
-                       F.count(own).over(today).alias("today"), F.max(own).over(today).alias("latest")).where("own")
+    # The day before counts as if a day later: it is in the last 24 hours of whoever comes no later than that.
+    both = rows.withColumns({"own": F.lit(True), "at": F.col("TransactionDT")}).unionByName(
+        rows.withColumns({"day": F.col("day") + 1, "own": F.lit(False), "at": F.col("TransactionDT") + DAY}))
+    # Both frames only grow from row to row, so a card's day takes time in proportion to its rows.
+    earlier = Window.partitionBy("card1", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    still_in = Window.partitionBy("card1", "day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, 0)
+    own, amount = F.when(F.col("own"), F.col("TransactionDT")), F.col("TransactionAmt")
+    sum_of = lambda value, frame: F.coalesce(F.sum(value).over(frame), F.lit(0.0))
+    seen = both.select("*", F.count(own).over(earlier).alias("today"), F.max(own).over(earlier).alias("latest"),
+                       F.count(F.when(~F.col("own"), 1)).over(still_in).alias("yesterday"),
+                       (sum_of(F.when(F.col("own"), amount), earlier) + sum_of(F.when(~F.col("own"), amount), still_in)).alias("card_amount_24h")).where("own")
     return seen.join(older, ["card1", "day"]).select(
-        "TransactionID", (F.col("older") + F.col("today")).alias("card_prior_count"), "card_count_24h", "card_amount_24h",
+        "TransactionID", (F.col("older") + F.col("today")).alias("card_prior_count"), (F.col("today") + F.col("yesterday")).alias("card_count_24h"), "card_amount_24h",
         (F.col("TransactionDT") - F.coalesce("latest", "last")).cast("long").alias("seconds_since_previous"))
 
 
