@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from cardwise.llm.repeats import CHUNK_BITS, Repeated, each_slice, in_chunks, in_order, kept_bytes, repeated_marks, runs_of, slices_of, spans_by_text, window_marks
+from cardwise.llm.repeats import Repeated, chunk_of, each_slice, in_chunks, in_order, kept_bytes, repeated_marks, runs_of, slices_of, spans_by_text, window_marks
 from cardwise.llm.tables import read_table
 from cardwise.llm.textarrays import Texts, covered, names_of, paired
 
@@ -89,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
     ``counts`` names two more columns: words before, and words removed.
     """
     chunks = in_chunks(docs.withColumn(text_col, F.col(text_col).cast("string")), text_col)
-    later = later_windows(chunks, width, id_col, text_col).withColumn("_chunk", F.shiftright("_row", CHUNK_BITS))
+    later = later_windows(chunks, width, id_col, text_col).withColumn("_chunk", chunk_of())
     fields = [*docs.withColumn(text_col, F.col(text_col).cast("string")).schema, *(T.StructField(c, T.LongType()) for c in counts or ())]
 
     kept_columns = docs.columns

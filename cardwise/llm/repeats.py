@@ -1,6 +1,6 @@
 """Finding windows that occur twice anywhere in a corpus, without comparing texts in pairs.
 
-Texts are stored once in chunks of a few thousand rows. Every window of a text is
+Texts are stored once in chunks of up to 2,048 rows and 64 MB. Every window of a text is
 marked by the smallest name of the shorter windows in it, so equal windows carry
 equal marks and a mark stands for many windows. Each chunk sends a sketch: per
 block of the hash space, the counter cells that its marks fall in. Merged counters
@@ -18,24 +18,36 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.llm.tables import scratch_path
 from cardwise.llm.textarrays import Texts, mixed, text_slices
 
-CHUNK_BITS = 11
+CHUNK_BITS = 11  # rows of a chunk of short texts
+SHORT_BITS = 15  # bytes of a short text; twice as long texts come half as many to a chunk
+CLASS_BITS = 4
 BLOCK_MARKS = 250_000
 
 
+def chunk_of(row: str = "_row") -> Column:
+    """The chunk of a text from its ``_row``, whose last bits tell how often the text's length doubles that of a short one."""
+    length_class = F.col(row).bitwiseAND((1 << CLASS_BITS) - 1)
+    low = (F.lit(CHUNK_BITS + CLASS_BITS) - length_class).cast("int")
+    return F.call_function("shiftleft", F.call_function("shiftright", F.col(row), low), low).bitwiseOR(length_class)
+
+
 def in_chunks(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``_row``, ``_chunk`` and ``_size``, stored bucketed by chunk.
 
     Later steps bring their small results to the texts instead of moving the texts.
+    Texts of one chunk are of like length, so it holds no more than 64 MB, or one text.
+    The table stays in the catalog and the checkpoint folder, as results are read from it.
     """
     spark = docs.sparkSession
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    rows = rows.withColumns({"_chunk": F.shiftright("_row", CHUNK_BITS), "_size": F.coalesce(F.octet_length(text_col), F.lit(0))})
+    rows = docs.withColumn("_size", F.coalesce(F.octet_length(text_col), F.lit(0)))
+    length_class = sum(((F.col("_size") > (1 << SHORT_BITS + k)).cast("long") for k in range(CHUNK_BITS)), F.lit(0))
+    rows = rows.withColumn("_row", F.shiftleft(F.monotonically_increasing_id(), CLASS_BITS).bitwiseOR(length_class)).withColumn("_chunk", chunk_of())
     name = f"chunks_{uuid.uuid4().hex}"
     buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)  # Spark's own bound for buckets
     rows.write.bucketBy(buckets, "_chunk").option("path", scratch_path(spark, "chunks")).saveAsTable(name)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cardwise.llm.repeats import CHUNK_BITS, Repeated, each_slice, in_chunks, in_order, kept_bytes, repeated_marks, runs_of, slices_of, spans_by_text, window_marks
+from cardwise.llm.repeats import Repeated, chunk_of, each_slice, in_chunks, in_order, kept_bytes, repeated_marks, runs_of, slices_of, spans_by_text, window_marks
 from cardwise.llm.tables import read_table, stored
 from cardwise.llm.textarrays import BYTE_VALUES, Texts, names_of, paired
 
@@ -97,7 +97,7 @@ def repeated_windows(chunks: DataFrame, length: int, text_col: str) -> DataFrame
               .withColumn("nth", F.row_number().over(by_name.orderBy("_row", "start")))
               .withColumn("open", ~F.min("again").over(by_mark) & (F.col("nth") == 1)))
     runs = stored(places.select("_row", "start", "n", "again", "open"), "repeated-runs")
-    left = runs.where("open").select(F.shiftright("_row", CHUNK_BITS).alias("_chunk"), "_row", "start", "n")
+    left = runs.where("open").select(chunk_of().alias("_chunk"), "_row", "start", "n")
     single = texts.cogroup(left.groupBy("_chunk")).applyInArrow(lambda c, x: one_by_one(in_order(c), x), PLACES)
     found = single.select("_row", "start", "n", (F.sum("seen").over(Window.partitionBy("name")) > 1).alias("again"))
     return runs.drop("open").unionByName(found).where("again").drop("again")
@@ -106,7 +106,7 @@ def repeated_windows(chunks: DataFrame, length: int, text_col: str) -> DataFrame
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: ``id_col, n_bytes, n_removed, n_spans, kept``, the bytes that stay as binary."""
     chunks = in_chunks(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")))
-    spans = repeated_windows(chunks, length, "text").withColumn("_chunk", F.shiftright("_row", CHUNK_BITS))
+    spans = repeated_windows(chunks, length, "text").withColumn("_chunk", chunk_of())
 
     def cut(chunk: pa.Table, spans: pa.Table) -> pa.Table:
         chunk, kept, counts = in_order(chunk), [], []
