@@ -7,14 +7,11 @@ in a table of their own; a batch reads only what its predecessor left waiting.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardwise.operators import events
 from cardwise.streaming.io import BatchLog, sub, topic_stream, use_rocksdb_state
@@ -26,18 +23,6 @@ CLOCK = T.StructType([T.StructField("clock", T.TimestampType())])
 CLOCK_GROUPS = 64
 
 
-def _first_seen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """When a transaction was first seen, for new ones only; and the latest time in any case."""
-    first, latest = None, None
-    for frame in frames:
-        low, high = int(frame["at"].min()), int(frame["at"].max())
-        first, latest = min(low, first or low), max(high, latest or high)
-    new = key[0] > 0 and not state.exists
-    if new:
-        state.update((first,))
-    yield pd.DataFrame({"transaction_id": [key[0]], "first": pd.array([first if new else None], "Int64"), "latest": [latest]})
-
-
 @dataclass
 class LabelRelease:
     """Sends the label of a transaction once, ``delay_seconds`` after its first valid message.
@@ -87,8 +72,11 @@ class LabelRelease:
         seen = events.event_fields(checked).select("transaction_id", F.unix_micros("timestamp").alias("at"))
         rejected = checked.where(~F.col("valid")).select((-F.pmod(F.xxhash64("partition", "offset"), F.lit(CLOCK_GROUPS))).alias("transaction_id"),
                                                          F.unix_micros("timestamp").alias("at"))
-        arrived = seen.unionByName(rejected).groupBy("transaction_id").applyInPandasWithState(
-            _first_seen, "transaction_id long, first long, latest long", "first long", "update", GroupStateTimeout.NoTimeout)
+        # All rows of a batch carry its time, also when the batch is repeated: a transaction is new if its first batch is its last.
+        times = seen.unionByName(rejected).withColumn("batch_time", F.current_timestamp()).groupBy("transaction_id").agg(
+            F.min("at").alias("first"), F.max("at").alias("latest"), F.min("batch_time").alias("began"), F.max("batch_time").alias("now"))
+        new = (F.col("transaction_id") > 0) & (F.col("began") == F.col("now"))
+        arrived = times.select("transaction_id", F.when(new, F.col("first")).alias("first"), "latest")
         query = (arrived.writeStream.outputMode("update").foreachBatch(self.process_batch)
                  .option("checkpointLocation", sub(self.root, "checkpoint")).trigger(availableNow=True).start())
         query.awaitTermination()

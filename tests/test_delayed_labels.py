@@ -41,6 +41,12 @@ def test_job_releases_what_is_due(spark, sf_small):
         assert set(map(tuple, rows)) == expected(spark, sf_small, pd.Timedelta(seconds=delay))
 
 
+def test_state_is_kept_without_python(spark, sf_small, monkeypatch):
+    """A Python call per transaction would make long topics slow."""
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandasWithState", None)
+    assert streams.delayed_label_release(spark, sf_small).count() > 0
+
+
 def test_waiting_labels_survive_a_restart(spark, sf_small, topic_in_parts):
     delay = 2 * 86_400
     root, txn = scratch_path(spark, "restart"), transactions(spark, sf_small)
