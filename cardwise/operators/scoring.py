@@ -33,8 +33,13 @@ def load_model_terms(terms: DataFrame, model_version: str) -> list:
 
 
 def logistic_probability(terms: list, features: dict[str, Column] | None = None) -> Column:
-    """fraud_probability = sigmoid(intercept + sum_f w_f (x_f - c_f) / s_f +
-    sum over categorical features of the weight of the matching level).
+    """fraud_probability = sigmoid of ``logistic_score``."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-logistic_score(terms, features)))
+
+
+def logistic_score(terms: list, features: dict[str, Column] | None = None) -> Column:
+    """intercept + sum_f w_f (x_f - c_f) / s_f + sum over categorical features
+    of the weight of the matching level.
 
     Numeric x_f falls back to the term's fill value when null or NaN; a
     categorical value without a matching level adds 0.
@@ -50,7 +55,7 @@ def logistic_probability(terms: list, features: dict[str, Column] | None = None)
         return F.lit(None).cast("double") if v is None else F.lit(float(v))
 
     intercept = sum(float(r["weight"]) for r in terms if r["feature"] == "intercept")
-    logit = F.lit(intercept)
+    logit = F.lit(float(intercept))
     for name in NUMERIC_FEATURES:
         for r in terms:
             if r["feature"] == name and r["level"] is None:
@@ -64,7 +69,7 @@ def logistic_probability(terms: list, features: dict[str, Column] | None = None)
             continue
         weights = constant(dict(levels), "map<string, double>")
         logit = logit + F.coalesce(F.try_element_at(weights, feat(name)), F.lit(0.0))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
+    return logit
 
 
 def load_knots(knots: DataFrame, model_version: str) -> list[tuple[float, float]]:

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardwise.operators import splits
+from cardwise.functions.features import RAW_FEATURES, RAW_TYPES
+from cardwise.operators import models, splits
 from cardwise.plans import modelling, profiling
 from cardwise.plans.inputs import joined
 
@@ -78,3 +79,15 @@ def test_approximate_counts_are_close(spark, sf_mid):
     for r in rough.collect():
         assert abs(r[own] - exact[r.column_name][number]) <= max(2, 0.1 * exact[r.column_name][number])
     assert joined(spark, sf_mid).select(F.countDistinct("ProductCD")).first()[0] == exact["ProductCD"][number]
+
+
+def test_attribution_scores_no_row_per_coalition(spark, sf_small, saved):
+    """A logistic model is explained from the shares of each row, so no row is multiplied; both ways give the same values."""
+    model = models.FittedModel.load(spark, saved[0])
+    rows = joined(spark, sf_small).select(F.col("TransactionID").alias("row_id"), *(F.col(c).cast(RAW_TYPES[c]).alias(c) for c in RAW_FEATURES)).orderBy("row_id").limit(40)
+    others = rows.limit(3).collect()
+    quick = models.shapley_values(model, rows, others)
+    assert "members" not in quick._jdf.queryExecution().toString()
+    model.kind = "any other"
+    both = quick.join(models.shapley_values(model, rows, others).withColumnRenamed("phi", "slow"), ["x_id", "feature"]).toPandas()
+    assert len(both) == 40 * len(RAW_FEATURES) and np.abs(both.phi - both.slow).max() < 1e-9
