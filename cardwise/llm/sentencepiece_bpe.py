@@ -7,8 +7,8 @@ byte pieces.
 
 No piece of such a vocabulary joins the end of one word with the start of the
 next, so a text is cut into words first and each distinct word is merged once
-per worker. A share of the newly merged words is checked against the
-sentencepiece library, many words per call.
+per worker. Every newly merged word is checked against the sentencepiece library,
+many words per call.
 
 Defined results: a null text counts as empty; an empty text has no ids and
 decodes to the empty text; repeated rows are encoded each by itself; columns of
@@ -42,12 +42,12 @@ NO_PAIR = 1 << 62
 class PieceEncoder:
     """Encodes texts with one model.
 
-    ``memo_size`` bounds the remembered words. One in ``check_every`` newly
-    merged word parts is encoded by the library as well; a difference is an
-    error, because it means that the model is not a merge-type one.
+    ``memo_size`` bounds the remembered words. Newly merged word parts are encoded
+    by the library as well, all of them unless ``check_every`` is above 1; a difference
+    is an error, because it means that the model is not a merge-type one.
     """
 
-    def __init__(self, model_path: str, memo_size: int = 500_000, check_every: int = 8):
+    def __init__(self, model_path: str, memo_size: int = 500_000, check_every: int = 1):
         self.library = lib = sentencepiece.SentencePieceProcessor(model_file=model_path)
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         special = lambda i: lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i) or lib.is_unused(i)
@@ -128,7 +128,7 @@ class PieceEncoder:
         """Ids of new words, made from their parts; a word is named without the one space before it."""
         parts = {w: self.parts.findall(" " + w) for w in words}
         merged = {p: self.merge(p) for p in set().union(*parts.values()).difference(self.known_parts)}
-        self._check([p for k, p in enumerate(merged) if k % self.check_every == 0 and "\n" not in p], merged)
+        self._check([p for k, p in enumerate(merged) if k % self.check_every == 0], merged)
         new = {p: array("I", ids).tobytes() for p, ids in merged.items()}
         old = self.known_parts
         learned = {w: b"".join([new[p] if p in new else old[p] for p in own]) for w, own in parts.items()}

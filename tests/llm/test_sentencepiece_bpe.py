@@ -36,6 +36,16 @@ def test_any_text_equals_library(text):
 PROPERTY_ENCODER = PieceEncoder(MODEL, check_every=1)
 
 
+@pytest.mark.parametrize("part", [" wrong", "\n", " words"])
+def test_any_wrong_part_is_noticed(part):
+    class Faulty(PieceEncoder):
+        def merge(self, own):
+            return [7, 7] if own == part else super().merge(own)
+
+    with pytest.raises(ValueError, match="encodes these words otherwise"):
+        Faulty(MODEL).encode("one of many\n words is wrong here, the others are right")
+
+
 def test_rows_nulls_repeats_and_empty_table(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     rows = [(i, t, "kept out") for i, t in enumerate(ODD)] + [(1, " ", "twice"), (None, None, None)]
