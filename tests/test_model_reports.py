@@ -1,11 +1,12 @@
 """Reports of the model jobs against values worked out from their inputs."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cardwise.functions.features import RAW_FEATURES, RAW_TYPES
-from cardwise.operators import models, splits
+from cardwise.operators import metrics, models, splits
 from cardwise.plans import modelling, profiling
 from cardwise.plans.inputs import joined
 
@@ -71,6 +72,22 @@ def test_fold_summary_picks_by_precision_then_brier(spark):
     assert [r.model for r in modelling.summarise_folds(df).where("is_best").collect()] == ["c"]
 
 
+def test_quality_of_several_models_at_once(spark):
+    rng = np.random.default_rng(5)
+    n = 3000
+    made = pd.DataFrame({"m": rng.integers(0, 3, n), "p": rng.random(n).round(2), "y": (rng.random(n) < 0.2).astype(int)})
+    made.loc[made.m == 2, "y"] = 0  # a model without any fraud has no curve
+    df = spark.createDataFrame(made)
+    found = {r.m: r for r in metrics.score_quality(df, ["m"]).collect()}
+    assert found[2].roc_auc is None and found[2].average_precision is None
+    for m in range(3):
+        own = df.where(F.col("m") == m)
+        assert found[m].brier == pytest.approx(own.agg(metrics.brier(F.col("p"), F.col("y"))).first()[0])
+        if m < 2:
+            assert found[m].roc_auc == pytest.approx(metrics.roc_auc(own).first().roc_auc)
+            assert found[m].average_precision == pytest.approx(metrics.average_precision(own).first().average_precision)
+
+
 def test_approximate_counts_are_close(spark, sf_mid):
     exact = {r.column_name: r for r in profiling.categorical_cardinality(spark, sf_mid).collect()}
     number = next(c for c in profiling.categorical_cardinality(spark, sf_mid).columns if c not in ("column_name", "ordinal"))
