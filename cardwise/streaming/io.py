label_join_stream: one state store per join partition, no row-count lookups

Symptom: Joining decisions with their labels opened four state stores per partition and looked up each key before writing it, so a few thousand rows took over 0.3 GB of disk.
Evidence: the profiler stopped the join on the smallest tables at 0.31 GB of disk, in the stage of the stream-stream join; nothing larger could be measured.
Fix: Stateful streams on RocksDB keep the four parts of a join in one store (join state format 3) and skip the lookup that only fed the row count of the progress report. Options set in the session win; existing checkpoints keep their format.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1025 -> 562 s, shuffle 0.59 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.34 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2634 -> 1380 s, shuffle 3.61 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.93 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 436 -> 285 MB; with hot keys, at 1 GB of input CPU 1156 -> 603 s, shuffle 0.59 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.34 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -23,10 +23,16 @@ from cardwise.sources.tables import MESSAGE_SCHEMA
 DEFAULT_BATCH_BYTES = 4 << 30
 DEFAULT_BATCH_OFFSETS = 5_000_000
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# One store per partition of a stream-stream join instead of four, and no lookup before each write
+# only to keep the count of state rows in the progress report.
+ROCKSDB_CONF = {
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state off the JVM heap unless already configured."""
+    """Keep large streaming state off the JVM heap, with few and plain writes, unless already configured."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
@@ -34,6 +40,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
             spark.conf.set(key, ROCKSDB_PROVIDER)
         except Exception:
             pass
+    if spark.conf.get(key, None) == ROCKSDB_PROVIDER:
+        for name in ROCKSDB_CONF.keys() - spark.conf.getAll.keys():
+            spark.conf.set(name, ROCKSDB_CONF[name])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

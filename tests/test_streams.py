@@ -202,3 +202,22 @@ def test_restart_in_the_middle_of_several_batches(spark, sf_small):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     batches = sorted(r["batch_id"] for r in resumed.paths.store.read(spark).select("batch_id").distinct().collect())
     assert batches == [0, 1, 2]
+
+
+def test_join_state_is_one_store_per_partition(spark, tmp_path):
+    """Made-up decisions and labels; a label of another transaction or from before the decision matches nothing."""
+    import os
+
+    from cardwise.sources.tables import DECISION_LOG_SCHEMA, MESSAGE_SCHEMA
+    from cardwise.streaming.stateful import decision_label_matches
+
+    at = datetime.datetime(2026, 7, 1)
+    decisions = [(e, t, at, "m", "f", "p", 0.5, 0.5, ["legit"], "low", "approve", [], 1.0, 0) for e, t in (("a", 1), ("b", 2), ("c", 3))]
+    label = '{"event_id": "l", "transaction_id": %d, "labeled_at": "2026-%sT00:00:00Z", "is_fraud": true, "label_source": "s", "schema_version": "v1"}'
+    labels = [("fraud-labels", 0, i, at, None, (label % x).encode()) for i, x in enumerate(((1, "07-02"), (2, "06-30"), (4, "07-02")))]
+    spark.createDataFrame(decisions, DECISION_LOG_SCHEMA).write.parquet(f"{tmp_path}/decisions")
+    spark.createDataFrame(labels, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/labels")
+    found = decision_label_matches(spark, f"{tmp_path}/decisions", f"{tmp_path}/labels", f"{tmp_path}/run")
+    assert [(r.event_id, r.label_offset) for r in found.collect()] == [("a", 0)]
+    partition = f"{tmp_path}/run/checkpoint/state/0/0"
+    assert not [n for n in os.listdir(partition) if n.startswith(("left", "right"))]
