@@ -163,8 +163,8 @@ def transaction_event_rules(v: Column, keys: Column, ok_utf8: Column, all_finite
     return valid, error
 
 
-def label_event_rules(v: Column, keys: Column, ok_utf8: Column) -> tuple[Column, Column]:
-    """(valid, error_type) of a raw fraud label message from its parsed columns."""
+def label_event_rules(v: Column, keys: Column, ok_utf8: Column) -> Column:
+    """Whether a raw fraud label message is valid, from its parsed columns."""
     rules = [
         is_object(v),
         only_keys(keys, LABEL_EVENT_KEYS),
@@ -179,9 +179,13 @@ def label_event_rules(v: Column, keys: Column, ok_utf8: Column) -> tuple[Column,
     valid = ok_utf8
     for r in rules:
         valid = valid & F.coalesce(r, F.lit(False))
-    error = (F.when(~ok_utf8, F.lit(UNICODE_ERROR)).when(~valid, F.lit(VALIDATION_ERROR))
-             .otherwise(F.lit(None).cast("string")))
-    return valid, error
+    return valid
+
+
+def label_event_error(valid: Column, ok_utf8: Column) -> Column:
+    """Why a fraud label message was rejected; NULL for a valid one."""
+    return (F.when(~ok_utf8, F.lit(UNICODE_ERROR)).when(~valid, F.lit(VALIDATION_ERROR))
+            .otherwise(F.lit(None).cast("string")))
 
 
 def feature_map(v: Column, name: str) -> Column:

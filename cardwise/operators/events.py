@@ -92,8 +92,12 @@ def first_delivery(events: DataFrame, key: str = "event_id") -> DataFrame:
 
 
 def validate_label_messages(messages: DataFrame) -> DataFrame:
-    valid, error = C.label_event_rules(F.col("_v"), F.col("_keys"), F.col("_utf8"))
-    checked = _parsed(messages).select("*", valid.alias("valid"), error.alias("error_type"))
+    """Raw records plus ``valid``, ``error_type`` and the typed fields of valid labels.
+
+    The rules are guarded like the parse: a later filter on validity reads their
+    result, instead of checking each label in the filter and again for its fields."""
+    valid = F.when(F.spark_partition_id() >= 0, C.label_event_rules(F.col("_v"), F.col("_keys"), F.col("_utf8")))
+    checked = _parsed(messages).withColumn("valid", valid).withColumn("error_type", C.label_event_error(F.col("valid"), F.col("_utf8")))
     keep = F.col("valid")
     return checked.select(
         "*",

@@ -63,3 +63,16 @@ def test_topics_of_one_kind(spark, sf_small, tmp_path, payloads, stored, dead):
     if payloads:
         assert job.store_view(spark).count() == stored
         assert job.paths.dead_letters.read(spark).count() == dead
+
+
+def test_label_rules_run_once_per_message(spark):
+    """A filter on validity reads the result of the rules; made-up messages, among them none, half a document and a wrong type."""
+    text = '{"event_id": "l", "transaction_id": %s, "labeled_at": "2026-07-01T00:00:00Z", "is_fraud": true, "label_source": "s", "schema_version": "v1"}'
+    values = [(text % 7).encode(), (text % '"7"').encode(), (text % 7)[:-1].encode(), b"\xff", b"", None]
+    rows = spark.createDataFrame([("fraud-labels", 0, i, None, None, v) for i, v in enumerate(values)], MESSAGE_SCHEMA)
+    checked = events.validate_label_messages(rows)
+    got = [(r.valid, r.error_type, r.transaction_id) for r in checked.orderBy("offset").collect()]
+    rejected = (False, "ValidationError", None)
+    assert got == [(True, None, 7), rejected, rejected, (False, "UnicodeDecodeError", None), rejected, rejected]
+    plan = checked.where("valid").select("transaction_id", "is_fraud")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.label_source, VariantType") == 1
