label_performance_stream: join decisions and labels by event, with needed columns only

Symptom: After the streams ended, the stored decisions were shuffled twice, each time with all columns, to find their newest label.
Evidence: The plan grouped decisions by event but labels by event, batch and time, so the join dealt the decisions out again. the profiler counted 59 MB of shuffle for 679,585 rows read.
Fix: The newest label is picked per event and only counts if it belongs to the stored attempt, so both sides are already in place for the join. The store reads only the columns that the result needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1002 -> 641 s, shuffle 0.60 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.34 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2323 -> 1392 s, shuffle 3.63 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.89 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 436 -> 285 MB; with hot keys, at 1 GB of input CPU 916 -> 566 s, shuffle 0.59 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.34 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -76,25 +76,32 @@ def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_id", "is_fraud", "labeled_at", "label_source", "label_count")
 
 
-def _labelled_decisions(spark: SparkSession, data_dir: str, horizon_days: int) -> DataFrame:
-    """All columns of each stored decision, with ``labeled_at`` and ``is_fraud`` of its newest valid label within the horizon."""
+def _labelled_decisions(spark: SparkSession, data_dir: str, horizon_days: int, columns: list[str]) -> DataFrame:
+    """``columns`` of each stored decision, with ``labeled_at`` and ``is_fraud`` of its newest valid label within the horizon.
+
+    An event's newest match belongs to its stored decision or to an earlier attempt, whose label doesn't count.
+    So both sides are grouped by event alone, and the join needs no shuffle of its own."""
     from cardwise.operators.store import latest_by_key
     from cardwise.streaming.stateful import decision_label_matches, latest_decisions
 
     configure(spark)
     root = scratch_path(spark, "label-join")
-    store = latest_decisions(spark, table_path(data_dir, "decision_log"), root + "-store").view(spark)
+    store = latest_decisions(spark, table_path(data_dir, "decision_log"), root + "-store").view(
+        spark, columns=["log_batch_id", "scored_at", *columns])
     matches = decision_label_matches(spark, table_path(data_dir, "decision_log"), table_path(data_dir, "label_messages"),
                                      root, horizon=f"{int(horizon_days)} days")
-    best = latest_by_key(matches.select("event_id", "log_batch_id", "scored_at", "labeled_at", "is_fraud", "label_offset"),
-                         ["event_id", "log_batch_id", "scored_at"], ["labeled_at", "label_offset"])
-    return store.join(best, ["event_id", "log_batch_id", "scored_at"], "left")
+    best = latest_by_key(matches.select("event_id", F.col("log_batch_id").alias("matched_batch"), F.col("scored_at").alias("matched_at"),
+                                        "labeled_at", "is_fraud", "label_offset"),
+                         ["event_id"], ["matched_batch", "matched_at", "labeled_at", "label_offset"])
+    stored = (F.col("log_batch_id") == F.col("matched_batch")) & (F.col("scored_at") == F.col("matched_at"))
+    return store.join(best, "event_id", "left").select(
+        "event_id", "scored_at", *columns, *[F.when(stored, F.col(c)).alias(c) for c in ("labeled_at", "is_fraud")])
 
 
 def label_join_stream(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
     """Each stored decision with its newest valid label arriving within the
     horizon after scoring, from a stream-stream join of the two topics."""
-    return _labelled_decisions(spark, data_dir, horizon_days).select(
+    return _labelled_decisions(spark, data_dir, horizon_days, ["transaction_id", "decision"]).select(
         "event_id", "transaction_id", "scored_at", "decision", "labeled_at", "is_fraud")
 
 
@@ -105,7 +112,8 @@ def label_performance_stream(spark: SparkSession, data_dir: str, horizon_days: i
     fraud, legit = F.col("is_fraud"), ~F.col("is_fraud")
     count = lambda when: F.sum(F.when(when, 1).otherwise(0)).cast("long")
     held = F.array_contains("conformal_prediction_set", F.when(fraud, "fraud").otherwise("legit")).cast("double")
-    return _labelled_decisions(spark, data_dir, horizon_days).groupBy(F.to_date("scored_at").alias("day"), "model_version").agg(
+    decisions = _labelled_decisions(spark, data_dir, horizon_days, ["model_version", "decision", "conformal_prediction_set"])
+    return decisions.groupBy(F.to_date("scored_at").alias("day"), "model_version").agg(
         F.count(F.lit(1)).alias("decisions"), count(fraud.isNotNull()).alias("labelled"), count(fraud).alias("frauds"),
         count(fraud & F.col("decision").isin("review", "block")).alias("frauds_stopped"),
         count(legit & (F.col("decision") == "block")).alias("false_blocks"), F.avg(F.when(fraud.isNotNull(), held)).alias("coverage"))

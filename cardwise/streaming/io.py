@@ -164,8 +164,12 @@ class KeyedStore(BatchLog):
         through, path = snap
         return spark.read.parquet(path).unionByName(log.where(F.col("batch_id") > through))
 
-    def view(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        return latest_by_key(self.rows(spark, schema), self.keys, self.order)
+    def view(self, spark: SparkSession, schema: T.StructType | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """Current row per key; with ``columns`` only these and those of key and order are read."""
+        rows = self.rows(spark, schema)
+        if columns is not None:
+            rows = rows.select(*dict.fromkeys([*self.keys, *self.order, *columns]))
+        return latest_by_key(rows, self.keys, self.order)
 
     def compact(self, spark: SparkSession) -> int | None:
         """Snapshot the current view; returns the batch id it covers."""

@@ -221,3 +221,25 @@ def test_join_state_is_one_store_per_partition(spark, tmp_path):
     assert [(r.event_id, r.label_offset) for r in found.collect()] == [("a", 0)]
     partition = f"{tmp_path}/run/checkpoint/state/0/0"
     assert not [n for n in os.listdir(partition) if n.startswith(("left", "right"))]
+
+
+def test_label_of_an_earlier_attempt_is_not_taken_over(spark, tmp_path):
+    """Made-up attempts: event a is scored again after its label came, b before, c has no label; two more have no event id or batch."""
+    from cardwise.sources.tables import DECISION_LOG_SCHEMA, MESSAGE_SCHEMA
+
+    day = lambda d: datetime.datetime(2026, 7, d)
+    attempts = [("a", 1, 1, 0), ("a", 1, 5, 1), ("b", 2, 1, 0), ("b", 2, 2, 1), ("c", 3, 1, 0), (None, 1, 1, 0), ("d", 2, 1, None)]
+    decisions = [(e, t, day(d), "m", "f", "p", 0.5, 0.5, ["legit"], "low", "approve", [], 1.0, b) for e, t, d, b in attempts]
+    label = '{"event_id": "l", "transaction_id": %d, "labeled_at": "2026-07-%02dT00:00:00Z", "is_fraud": %s, "label_source": "s", "schema_version": "v1"}'
+    labels = [("fraud-labels", 0, i, day(1), None, (label % x).encode()) for i, x in enumerate(((1, 3, "true"), (2, 3, "true"), (2, 4, "false")))]
+    spark.createDataFrame(decisions, DECISION_LOG_SCHEMA).write.parquet(f"{tmp_path}/decision_log.parquet")
+    spark.createDataFrame(labels, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/label_messages.parquet")
+    got = streams.label_join_stream(spark, str(tmp_path))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large to broadcast
+    try:
+        plan = got.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2 and "reason_codes" not in plan
+    assert {r.event_id: r.is_fraud for r in got.collect()} == {"a": None, "b": False, "c": None, None: None, "d": None}
